@@ -63,7 +63,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .when(~sensor_ok, "bad_sensor_id")
         .when(F.col(_k("timestamp")) != "STRING", "bad_timestamp")
     )
-    return staged.withColumn("reason", reason).drop("_elems")
+    return fence(staged.withColumn("reason", reason).drop("_elems"))
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows, behind a plan boundary that filters cannot cross.
+
+    Catalyst pushes a filter below the projections it reads by substituting
+    their expressions; over the parse this would re-run the JSON parse in
+    every branch of the predicate. A one-element ``inline`` is evaluated once
+    per row and keeps later filters above it, so each message is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def with_reason(messages: DataFrame) -> DataFrame:
