@@ -156,3 +156,62 @@ def encode_readings(readings: DataFrame) -> DataFrame:
     body = F.struct(*[F.col(f) for f in FIELDS])
     value = F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
     return readings.select("partition", "offset", "log_ts", value.alias("value"))
+
+
+def to_cells(messages: DataFrame, family: str = "cf1", dedupe: bool = True) -> DataFrame:
+    """Each valid message's wide row fanned out to six cells of one family.
+
+    Null text never drops a cell: a null metric is stored as ``None``. The
+    fan-out runs after the position de-duplication, so the shuffle carries one
+    wide row per message rather than six cells.
+    """
+    wide = to_wide_rows(messages, dedupe=dedupe)
+    return wide_rows_to_cells(wide, family)
+
+
+def wide_rows_to_cells(wide: DataFrame, family: str = "cf1") -> DataFrame:
+    """Six (row_key, family, qualifier, value) cells per wide row, keeping the position."""
+    cells = wide.unpivot(
+        ["row_key", "log_ts", "partition", "offset"], list(QUALIFIERS), "qualifier", "value"
+    )
+    return cells.select(
+        "row_key", F.lit(family).alias("family"), "qualifier", "value", "log_ts", "partition", "offset"
+    )
+
+
+def audit_messages(messages: DataFrame) -> DataFrame:
+    """One audit record per message: INFO when it would be stored, else ERROR and the reason."""
+    parsed = with_reason(messages)
+    level = F.when(F.col("reason").isNull(), "INFO").otherwise("ERROR")
+    audit = parsed.select("partition", "offset", "log_ts", "value", level.alias("level"), "reason")
+    return one_per_position(audit)
+
+
+def invalid_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The invalid messages with their reason, bytes untouched: the dead letters."""
+    dead = with_reason(messages).where(F.col("reason").isNotNull())
+    dead = dead.select("partition", "offset", "log_ts", "value", "reason")
+    return one_per_position(dead) if dedupe else dead
+
+
+def invalid_message_error(partition: Column, offset: Column, reason: Column) -> Column:
+    return F.concat(
+        F.lit("invalid message at partition "),
+        partition.cast("string"),
+        F.lit(", offset "),
+        offset.cast("string"),
+        F.lit(": "),
+        reason,
+    )
+
+
+def validate_messages(messages: DataFrame) -> DataFrame:
+    """The messages unchanged, one per position, failing the query at any invalid one.
+
+    The check is a filter on ``assert_true``, so even counting the result
+    evaluates it; the error names the message's partition, offset and reason.
+    """
+    parsed = with_reason(messages)
+    error = invalid_message_error(F.col("partition"), F.col("offset"), F.col("reason"))
+    checked = parsed.where(F.assert_true(F.col("reason").isNull(), error).isNull())
+    return one_per_position(checked.select("topic", "partition", "offset", "log_ts", "value"))

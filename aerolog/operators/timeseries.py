@@ -99,8 +99,13 @@ def pm25_aqi_daily(readings: DataFrame) -> DataFrame:
     breakpoint segment and interpolated linearly, rounding half up; above the
     last segment the index is 500.
     """
-    means = daily_pm25_means(readings)
-    c = F.greatest(F.floor(F.col("mean_pm25") * 10) / 10, F.lit(0.0))
+    timed = readings.where(F.col("event_time").isNotNull() & F.col("pm25").isNotNull())
+    means = timed.groupBy("sensor_id", event_day().alias("day")).agg(
+        F.avg(F.col("pm25").cast("decimal(38,18)")).alias("_mean")
+    )
+    # The mean is summed in decimal so that truncating it is exact: a mean of
+    # 26.7 must not come out as 26.699999... from the order of float additions.
+    c = F.greatest(F.floor(F.col("_mean") * 10).cast("double") / 10, F.lit(0.0))
     aqi = None
     category = None
     for c_lo, c_hi, i_lo, i_hi, name in AQI_BREAKPOINTS:
