@@ -17,7 +17,7 @@ def spark():
         "local[8]",
         app_name="aerolog-tests",
         shuffle_partitions=8,
-        extra={"spark.ui.showConsoleProgress": "false"},
+        extra={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
