@@ -148,14 +148,37 @@ def to_wide_rows(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return one_per_position(wide) if dedupe else wide
 
 
+def json_value_text(col: Column, numeric: bool) -> Column:
+    """A column's value as JSON text, the way the producer's encoder writes it.
+
+    Strings are quoted and escaped, null is ``null``; doubles print as JSON
+    numbers, and NaN and the infinities as the bare tokens ``NaN``,
+    ``Infinity`` and ``-Infinity``, which strict JSON readers reject.
+    """
+    quoted = F.to_json(F.array(col))
+    inner = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+    if not numeric:
+        return inner
+    return (
+        F.when(F.isnan(col), F.lit("NaN"))
+        .when(col == float("inf"), F.lit("Infinity"))
+        .when(col == float("-inf"), F.lit("-Infinity"))
+        .otherwise(inner)
+    )
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Typed readings as UTF-8 JSON messages, keys in the producer's order.
 
-    Nulls are written as JSON null. The position columns are kept.
+    Nulls are written as JSON null. A NaN metric is written as the bare token
+    ``NaN``, as the producer's encoder does, so such a message is rejected as
+    malformed when read back. The position columns are kept.
     """
-    body = F.struct(*[F.col(f) for f in FIELDS])
-    value = F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
-    return readings.select("partition", "offset", "log_ts", value.alias("value"))
+    parts = [
+        F.concat(F.lit(f'"{f}":'), json_value_text(F.col(f), f in METRICS)) for f in FIELDS
+    ]
+    text = F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+    return readings.select("partition", "offset", "log_ts", F.encode(text, "UTF-8").alias("value"))
 
 
 def to_cells(messages: DataFrame, family: str = "cf1", dedupe: bool = True) -> DataFrame:
