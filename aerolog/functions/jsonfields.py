@@ -110,12 +110,3 @@ def stored_text(value: Column, kind_name: Column) -> Column:
         .when(kind_name == "STRING", value.cast("string"))
         .otherwise(F.to_json(value))
     )
-
-
-def field_columns(doc: Column) -> dict[str, tuple[Column, Column]]:
-    """Each reading key's (value, type name) pair from the document."""
-    out = {}
-    for name in FIELDS:
-        v = field(doc, name)
-        out[name] = (v, kind(v))
-    return out

@@ -27,7 +27,7 @@ def _k(name: str) -> str:
     return f"_k_{name}"
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Adds the parsed document and the validation outcome to each message.
 
     Added columns: ``doc`` (the single JSON document as VARIANT, null unless
@@ -37,7 +37,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     (its VARIANT value) and ``_k_<key>`` (its JSON type name).
 
     The stages are separate projections so that the parse is computed once
-    per row and referenced by later expressions, not re-evaluated.
+    per row and referenced by later expressions, not re-evaluated. ``keep``
+    names the columns the caller reads; only those cross the plan boundary
+    after the parse (all of them when omitted).
     """
     staged = messages.withColumn("_text", J.message_text(F.col("value")))
     staged = staged.withColumn("_elems", J.document_array(F.col("_text")))
@@ -63,7 +65,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .when(~sensor_ok, "bad_sensor_id")
         .when(F.col(_k("timestamp")) != "STRING", "bad_timestamp")
     )
-    return fence(staged.withColumn("reason", reason).drop("_elems"))
+    staged = staged.withColumn("reason", reason).drop("_elems")
+    return fence(staged.select(*keep) if keep else staged)
 
 
 def fence(df: DataFrame) -> DataFrame:
@@ -77,9 +80,17 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def field_columns(names=FIELDS) -> list[str]:
+    """The per-key value and type columns ``parse_messages`` adds."""
+    return [c for f in names for c in (_v(f), _k(f))]
+
+
+POSITION_COLUMNS = ["log_ts", "partition", "offset"]
+
+
 def with_reason(messages: DataFrame) -> DataFrame:
     """The messages with their validation ``reason`` column (null when valid)."""
-    return parse_messages(messages).select(*messages.columns, "reason")
+    return parse_messages(messages, [*messages.columns, "reason"])
 
 
 def decoded_columns() -> list[Column]:
@@ -98,8 +109,8 @@ def decode_valid(messages: DataFrame) -> DataFrame:
     Copies of a position (whole repeated rows) are not removed here; see
     ``decode_readings``.
     """
-    parsed = parse_messages(messages).where(F.col("reason").isNull())
-    typed = parsed.select(*decoded_columns(), "log_ts", "partition", "offset")
+    parsed = parse_messages(messages, [*POSITION_COLUMNS, "reason", *field_columns()])
+    typed = parsed.where(F.col("reason").isNull()).select(*decoded_columns(), *POSITION_COLUMNS)
     return typed.withColumn("event_time", iso_wall_clock(F.col("timestamp"))).select(
         *DECODED_COLUMNS
     )
@@ -137,8 +148,8 @@ def to_wide_rows(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     The row key is the sensor id. Values are rendered as the ingest job stores
     them (see ``aerolog.functions.jsonfields.stored_text``).
     """
-    parsed = parse_messages(messages).where(F.col("reason").isNull())
-    wide = parsed.select(
+    parsed = parse_messages(messages, [*POSITION_COLUMNS, "reason", *field_columns()])
+    wide = parsed.where(F.col("reason").isNull()).select(
         J.as_string(F.col(_v("sensor_id")), F.col(_k("sensor_id"))).alias("row_key"),
         *stored_columns(),
         "log_ts",

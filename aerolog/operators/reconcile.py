@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.operators.messages import decoded_columns, one_per_position, parse_messages
+from aerolog.operators.messages import decoded_columns, field_columns, one_per_position, parse_messages
 from aerolog.operators.state import cells_to_readings
 from aerolog.schemas import METRICS
 
@@ -19,7 +19,7 @@ def overlap_reconciliation(cells: DataFrame, messages: DataFrame) -> DataFrame:
     joined with one shuffle on (partition, offset).
     """
     stored = cells_to_readings(cells)
-    parsed = parse_messages(messages)
+    parsed = parse_messages(messages, ["partition", "offset", "reason", *field_columns()])
     topic = one_per_position(
         parsed.select(
             "partition",

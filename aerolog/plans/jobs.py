@@ -74,7 +74,9 @@ def backfill_to_cells(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_folder(spark, "backfill")
     topics.publish_messages(msg.encode_readings(read_readings(spark, root)), f"{base}/topic")
     published = topics.read_topic_folder(spark, f"{base}/topic")
-    parsed = msg.parse_messages(published)
+    parsed = msg.parse_messages(
+        published, ["partition", "offset", "log_ts", "value", "reason", *msg.field_columns()]
+    )
     dead = parsed.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "log_ts", "value", "reason"
     )

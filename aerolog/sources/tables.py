@@ -19,14 +19,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The scan, redistributed round-robin when it has fewer splits than there are cores.
+
+    Parquet splits by row group, so a table landed as a few large row groups
+    would leave most cores idle during the JSON parse. A scan of many files
+    already has enough splits and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """The topic as landed: topic, partition, offset, log_ts, value."""
-    return read_table(spark, root, "messages").select(*MESSAGE_SCHEMA.fieldNames())
+    return spread(read_table(spark, root, "messages").select(*MESSAGE_SCHEMA.fieldNames()))
 
 
 def read_cells(spark: SparkSession, root: str) -> DataFrame:
     """The cell table export: row_key, family, qualifier, value and the write's position."""
-    return read_table(spark, root, "cells").select(*CELL_SCHEMA.fieldNames())
+    return spread(read_table(spark, root, "cells").select(*CELL_SCHEMA.fieldNames()))
 
 
 def read_readings(spark: SparkSession, root: str) -> DataFrame:

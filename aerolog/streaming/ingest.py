@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolog.operators.messages import (
+    field_columns,
     invalid_message_error,
     invalid_messages,
     parse_messages,
@@ -58,7 +59,7 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Starts the cell query and the dead-letter query over one message stream."""
     trigger = trigger_options(available_now, interval)
-    parsed = parse_messages(stream)
+    parsed = parse_messages(stream, ["log_ts", "partition", "offset", "reason", *field_columns()])
     cells = (
         cells_from_parsed(parsed)
         .writeStream.format("parquet")
@@ -102,7 +103,9 @@ def strict_batch_writer(cells_path: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).persist()
+        parsed = parse_messages(
+            batch, ["log_ts", "partition", "offset", "reason", *field_columns()]
+        ).persist()
         try:
             order = F.struct("log_ts", "partition", "offset")
             first_bad = (
