@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerolog.operators import backfill, messages as msg, offsets, reconcile, state
 from aerolog.schemas import CELL_SCHEMA, TOPIC
 from aerolog.session import apply_required_conf, fresh_folder
-from aerolog.sources import topics, versioned
+from aerolog.sources import generate, topics, versioned
 from aerolog.sources.tables import read_cells, read_group_offsets, read_messages, read_readings
 from aerolog.streaming.ingest import cells_from_parsed
 
@@ -25,6 +25,12 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return read_messages(spark, root)
 
 
+def generate_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic readings, one per retained topic position, each partition sending every 3 s."""
+    positions = msg.one_per_position(_messages(spark, root).select("partition", "offset"))
+    return generate.generate_readings(positions)
+
+
 def validate_messages(spark: SparkSession, root: str) -> DataFrame:
     """The topic's messages, failing at the first invalid one found."""
     return msg.validate_messages(_messages(spark, root))
@@ -164,3 +170,27 @@ FROM (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
       FROM (SELECT DISTINCT * FROM cells))
 WHERE rn <= 3
 """
+
+# Reference SQL (DuckDB dialect) for the synthetic readings of the topic's positions.
+GENERATE_READINGS_SQL = """
+WITH p AS (SELECT DISTINCT "partition", "offset" FROM messages),
+h AS (
+  SELECT "partition", "offset",
+         CAST(('0x' || substr(md5('42:' || f || ':' || "partition" || ':' || "offset"), 1, 8)) AS BIGINT) AS v, f
+  FROM p, (VALUES ('sensor_id'), ('temperature'), ('humidity'), ('pm25'), ('co2'), ('nox')) t(f)
+),
+w AS (
+  SELECT "partition", "offset",
+         max(v) FILTER (WHERE f = 'sensor_id') AS s, max(v) FILTER (WHERE f = 'temperature') AS t,
+         max(v) FILTER (WHERE f = 'humidity') AS hu, max(v) FILTER (WHERE f = 'pm25') AS p25,
+         max(v) FILTER (WHERE f = 'co2') AS c, max(v) FILTER (WHERE f = 'nox') AS n
+  FROM h GROUP BY "partition", "offset"
+)
+SELECT 'sensor_' || (s % 100 + 1) AS sensor_id,
+       regexp_replace(strftime(TIMESTAMP '2024-01-01 00:00:00' + "offset" * INTERVAL 3 SECOND, '%Y-%m-%dT%H:%M:%S.%f'),
+                      '\\.000000$', '') AS "timestamp",
+       (1500 + t % 2001) / 100 AS temperature, (3000 + hu % 6001) / 100 AS humidity,
+       (500 + p25 % 4501) / 100 AS pm25, (30000 + c % 50001) / 100 AS co2, (n % 10001) / 100 AS nox,
+       "partition", "offset"
+FROM w
+"""
