@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolog.operators import messages as msg
-from aerolog.operators import quality, state, stats, timeseries
+from aerolog.operators import models, quality, state, stats, timeseries
 from aerolog.session import apply_required_conf
 from aerolog.sources.tables import read_messages
 
@@ -192,3 +192,11 @@ def top_polluted_sensors(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_co2_rank(spark: SparkSession, root: str) -> DataFrame:
     return stats.daily_co2_rank(_readings(spark, root))
+
+
+def sensor_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.sensor_profile_clusters(_readings(spark, root))
+
+
+def pm25_next_hour_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.pm25_next_hour_forecast(_readings(spark, root))

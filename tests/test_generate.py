@@ -31,5 +31,5 @@ def test_matches_reference_sql(spark, scale):
     con.execute(f"CREATE VIEW messages AS SELECT * FROM read_parquet('{folder}/messages.parquet')")
     rel = con.sql(jobs.GENERATE_READINGS_SQL)
     expected = [dict(zip(rel.columns, row)) for row in rel.fetchall()]
-    got = jobs.generate_readings(spark, folder).drop("log_ts")
+    got = jobs.generate_readings(spark, folder)
     assert_rows(got, expected, ["partition", "offset"])
