@@ -120,33 +120,46 @@ def pm25_aqi_daily(readings: DataFrame) -> DataFrame:
     )
 
 
-def rolling_24h_pm25(readings: DataFrame) -> DataFrame:
+def rolling_24h_pm25(readings: DataFrame, chunk_us: int = ordered.HOUR_US) -> DataFrame:
     """At each timed reading: mean and count of the sensor's PM2.5 over (t - 24 h, t].
 
-    Each reading is placed in its own event-day chunk and, as context, in the
-    next day's chunk, so every 24-hour frame lies within one (sensor, day)
-    group and a busy sensor splits into one task per day.
+    Prefix sums per sensor in event-time order give the totals up to t; a
+    query row placed at t - 24 h in the same ordered scan picks up the totals
+    up to the window's start, and the difference is the window. The scan runs
+    per (sensor, hour chunk), so no task holds a whole sensor or day.
     """
     timed = readings.where(F.col("event_time").isNotNull()).select(
-        "sensor_id", "event_time", "partition", "offset", "pm25"
+        "sensor_id",
+        "event_time",
+        "partition",
+        "offset",
+        wall_clock_micros(F.col("event_time")).alias("_t"),
+        F.col("pm25").alias("_v"),
+        F.when(F.col("pm25").isNotNull(), F.lit(1)).alias("_n"),
+    )
+    data = timed.select("sensor_id", "partition", "offset", "_t", F.lit(0).alias("_kind"), "_v", "_n")
+    starts = timed.select(
+        "sensor_id",
+        "partition",
+        "offset",
+        (F.col("_t") - ordered.DAY_US).alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("double").alias("_v"),
+        F.lit(None).cast("int").alias("_n"),
     )
-    timed = timed.withColumn("_t", wall_clock_micros(F.col("event_time")))
-    timed = timed.withColumn("_day", F.floor(F.col("_t") / ordered.DAY_US).cast("long"))
-    own = timed.withColumn("_own", F.lit(True))
-    context = timed.withColumn("_day", F.col("_day") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(context)
-    frame = (
-        Window.partitionBy("sensor_id", "_day")
-        .orderBy("_t")
-        .rangeBetween(-ordered.DAY_US + 1, 0)
+    both = data.unionByName(starts).withColumn("_chunk", F.floor(F.col("_t") / chunk_us).cast("long"))
+    totals = ordered.running_totals(both, ["sensor_id"], "_chunk", ["_t", "_kind"], ["_v", "_n"])
+    at_t = totals.where(F.col("_kind") == 0).select(
+        "sensor_id", "partition", "offset", "_t", "_v_total", "_n_total"
     )
-    rolled = both.select(
-        "*",
-        F.avg("pm25").over(frame).alias("mean24"),
-        F.count("pm25").over(frame).alias("n24"),
+    before = totals.where(F.col("_kind") == 1).select(
+        "partition", "offset", F.col("_v_total").alias("_v_before"), F.col("_n_total").alias("_n_before")
     )
-    return rolled.where(F.col("_own")).select(
-        "sensor_id", "event_time", "partition", "offset", "mean24", "n24"
+    window = at_t.join(before, ["partition", "offset"])
+    n24 = (F.col("_n_total") - F.col("_n_before")).cast("long")
+    mean24 = F.when(n24 > 0, (F.col("_v_total") - F.col("_v_before")) / n24)
+    return window.join(timed.select("partition", "offset", "event_time"), ["partition", "offset"]).select(
+        "sensor_id", "event_time", "partition", "offset", mean24.alias("mean24"), n24.alias("n24")
     )
 
 
@@ -174,13 +187,14 @@ def hourly_gap_filled_pm25(readings: DataFrame) -> DataFrame:
     )
 
 
-def time_weighted_daily_pm25(readings: DataFrame) -> DataFrame:
+def time_weighted_daily_pm25(readings: DataFrame, chunk_us: int = ordered.HOUR_US) -> DataFrame:
     """Each sensor-day's time-weighted mean PM2.5, each value holding until the next.
 
     Readings sharing an event time act as one with their mean. A value holds
     from its event time to the sensor's next event time, cut at midnight; the
-    day's last value holds to midnight. Only the next point within the same
-    day matters, so the scan is partitioned by (sensor, day).
+    day's last value holds to midnight. The next event time comes from an
+    ordered scan per (sensor, day) split into hour chunks, and the day's
+    integral is a partial aggregation.
     """
     valid = readings.where(F.col("event_time").isNotNull() & F.col("pm25").isNotNull())
     valid = valid.where(~F.isnan("pm25"))
@@ -188,16 +202,15 @@ def time_weighted_daily_pm25(readings: DataFrame) -> DataFrame:
     points = points.withColumn("day", event_day()).withColumn(
         "_t", wall_clock_micros(F.col("event_time"))
     )
+    points = points.withColumn("_chunk", F.floor(F.col("_t") / chunk_us).cast("long"))
     midnight = wall_clock_micros(F.date_add(F.col("day"), 1).cast("timestamp_ntz"))
-    w = Window.partitionBy("sensor_id", "day").orderBy("_t")
-    held = points.withColumn("_next", F.coalesce(F.lead("_t").over(w), midnight))
-    held = held.withColumn("_dur", (F.col("_next") - F.col("_t")) / 1e6)
+    held = ordered.next_value(points, ["sensor_id", "day"], "_chunk", ["_t"], "_t", "_next")
+    held = held.withColumn("_dur", (F.coalesce(F.col("_next"), midnight) - F.col("_t")) / 1e6)
     per_day = held.groupBy("sensor_id", "day").agg(
         F.sum(F.col("_v") * F.col("_dur")).alias("_area"),
         F.min("_t").alias("_start"),
-        F.first(midnight).alias("_end"),
     )
-    covered = (F.col("_end") - F.col("_start")) / 1e6
+    covered = (midnight - F.col("_start")) / 1e6
     return per_day.select(
         "sensor_id", "day", (F.col("_area") / covered).alias("twa"), covered.alias("covered_seconds")
     )
