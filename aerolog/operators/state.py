@@ -105,8 +105,8 @@ def cell_history(cells: DataFrame, chunk_us: int = 3_600_000_000) -> DataFrame:
     first, without gaps. The numbering runs per hour of ``log_ts`` and adds
     the counts of newer hours, so a busy row splits over many tasks.
     """
-    distinct = cells.select(*CELL_COLUMNS).distinct()
-    chunked = distinct.withColumn("_chunk", chunk_index(F.col("log_ts"), chunk_us))
+    chunked = cells.select(*CELL_COLUMNS).withColumn("_chunk", chunk_index(F.col("log_ts"), chunk_us))
+    chunked = chunked.repartition(*CELL_KEY, "_chunk").distinct()
     numbered = row_number_by(chunked, CELL_KEY, "_chunk", ["log_ts", "partition", "offset"], "version")
     return numbered.select(*CELL_COLUMNS, "version")
 

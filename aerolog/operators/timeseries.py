@@ -1,7 +1,9 @@
 """Time-series views of decoded readings: windows, rollups, gaps, sessions.
 
-Readings come from ``aerolog.operators.messages.decode_readings``: one row per
-valid message. Aggregations group by (sensor, time bucket) with partial
+Readings are valid messages decoded (``aerolog.operators.messages``). The
+ordered scans (EWMA, late arrivals, outages, sessions) accept readings that
+still hold copies of a position and drop them inside their own partitioning;
+the other views expect one row per position (``decode_readings``). Aggregations group by (sensor, time bucket) with partial
 aggregation, so a busy sensor is reduced map-side. Ordered scans per sensor
 go through ``aerolog.operators.ordered``, which splits a sensor's history into
 time chunks instead of sending it to one task.
@@ -228,6 +230,7 @@ def ewma_pm25(readings: DataFrame, alpha: float = 0.1, chunk_us: int = ordered.H
     valid = valid.select("sensor_id", "event_time", *ARRIVAL, "pm25").withColumn(
         "_chunk", ordered.chunk_index(F.col("event_time"), chunk_us, ntz=True)
     )
+    valid = ordered.chunked_once(valid, ["sensor_id"], "_chunk")
     smoothed = ordered.exponential_smoothing(
         valid, ["sensor_id"], "_chunk", ["event_time", *ARRIVAL], "pm25", "ewma", alpha
     )
@@ -244,6 +247,7 @@ def late_arrivals(readings: DataFrame, chunk_us: int = ordered.HOUR_US) -> DataF
         "sensor_id", "event_time", *ARRIVAL
     )
     timed = timed.withColumn("_chunk", ordered.chunk_index(F.col("log_ts"), chunk_us))
+    timed = ordered.chunked_once(timed, ["sensor_id"], "_chunk")
     seen = ordered.max_before(timed, ["sensor_id"], "_chunk", ARRIVAL, "event_time", "_newest")
     late = seen.where(F.col("event_time") < F.col("_newest"))
     behind = wall_clock_micros(F.col("_newest")) - wall_clock_micros(F.col("event_time"))
@@ -254,6 +258,7 @@ def _previous_arrival(readings: DataFrame, chunk_us: int) -> DataFrame:
     rows = readings.select("sensor_id", *ARRIVAL).withColumn(
         "_chunk", ordered.chunk_index(F.col("log_ts"), chunk_us)
     )
+    rows = ordered.chunked_once(rows, ["sensor_id"], "_chunk")
     return ordered.previous_value(rows, ["sensor_id"], "_chunk", ARRIVAL, "log_ts", "_prev_ts")
 
 

@@ -118,19 +118,19 @@ def time_weighted_daily_pm25(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ewma_pm25(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.ewma_pm25(_readings(spark, root))
+    return timeseries.ewma_pm25(_arrivals(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.late_arrivals(_readings(spark, root))
+    return timeseries.late_arrivals(_arrivals(spark, root))
 
 
 def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.sensor_outages(_readings(spark, root))
+    return timeseries.sensor_outages(_arrivals(spark, root))
 
 
 def sensor_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.sensor_sessions(_readings(spark, root))
+    return timeseries.sensor_sessions(_arrivals(spark, root))
 
 
 def sensor_activity(spark: SparkSession, root: str) -> DataFrame:
