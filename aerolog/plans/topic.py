@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolog.operators import messages as msg
-from aerolog.operators import models, quality, state, stats, timeseries
+from aerolog.operators import models, quality, sketches, state, stats, timeseries
 from aerolog.session import apply_required_conf
 from aerolog.sources.tables import read_messages
 
@@ -183,7 +183,8 @@ def hot_sensors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_sensors(spark: SparkSession, root: str) -> DataFrame:
-    return stats.top_sensors_by_messages(_readings(spark, root), 20)
+    """The twenty sensors with most valid messages, from a bounded-memory Misra-Gries summary."""
+    return sketches.top_frequent(_readings(spark, root), "sensor_id", 20)
 
 
 def top_polluted_sensors(spark: SparkSession, root: str) -> DataFrame:
