@@ -326,15 +326,15 @@ def clock_skew_sensors(readings: DataFrame, limit_seconds: float = 1800.0) -> Da
     """Sensors whose median arrival delay lies beyond ``limit_seconds`` either way.
 
     Delay is the arrival time read as a UTC wall clock minus the event time.
-    The exact median uses Spark's percentile aggregate, which keeps one
-    counter per distinct delay and merges partial results across tasks.
+    The median is exact, computed in two passes so that no task holds a
+    sensor's delays together (see ``aerolog.operators.stats.exact_median``).
     """
+    from aerolog.operators.stats import exact_median
+
     delays = readings.where(F.col("event_time").isNotNull()).select(
         "sensor_id", arrival_delay_seconds().alias("_d")
     )
-    per_sensor = delays.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("n"), F.median("_d").alias("median_delay")
-    )
+    per_sensor = exact_median(delays, ["sensor_id"], "_d").withColumnRenamed("median", "median_delay")
     return per_sensor.where(F.abs(F.col("median_delay")) > limit_seconds)
 
 

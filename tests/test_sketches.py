@@ -24,3 +24,22 @@ def test_error_bound_with_small_summary(spark):
         assert count - n / (k + 1) <= got <= count
     top = top_frequent(df, "sensor_id", 3, k).collect()
     assert top[0]["sensor_id"] == "hot" and [r["rank"] for r in top] == [1, 2, 3]
+
+
+def test_exact_median_in_two_passes(spark):
+    import statistics
+
+    from aerolog.operators.stats import exact_median
+
+    rng = random.Random(9)
+    # Made-up values: a hot key with many ties and a spread, and small keys.
+    data = [("hot", float(rng.choice([rng.randint(0, 50), rng.uniform(-1e4, 1e4)]))) for _ in range(20001)]
+    data += [(f"k{i}", rng.uniform(0, 10)) for i in range(30) for _ in range(rng.randint(1, 6))]
+    df = spark.createDataFrame(data, "k string, v double").repartition(5)
+    got = {r["k"]: (r["n"], r["median"]) for r in exact_median(df, ["k"], "v", accuracy=1000).collect()}
+    groups = {}
+    for k, v in data:
+        groups.setdefault(k, []).append(v)
+    for k, vs in groups.items():
+        assert got[k][0] == len(vs)
+        assert got[k][1] == statistics.median(vs), k
