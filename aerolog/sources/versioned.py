@@ -1,23 +1,29 @@
 """Tables replaced as a whole, atomically for readers.
 
-A table folder holds numbered versions under ``data/v=<n>`` and a commit log
-under ``commits``. A writer writes a complete new version beside the old ones
-and, once that write has committed, appends a one-row entry naming the
-version to the log. Readers take the highest logged version, so they see the
-old table or the new one, never a mix, and older versions stay readable as
-history. Version numbers come from the caller (a batch id, or one past the
-current version), so a retried write replaces the same version.
+A table folder holds numbered versions under ``data/`` and a commit log under
+``commits``. A writer writes a complete new version into a folder of its own
+beside the old ones and, once that write has committed, appends a one-row
+entry naming the version and its folder to the log. Readers take the highest
+logged version, so they see the old table or the new one, never a mix, and
+older versions stay readable as history. Nothing is ever deleted: a retried
+write goes to a new folder, and an attempt that never reached the log is
+simply not read. Version numbers come from the caller (a batch id, or one
+past the current version), so a retry logs the same version again with the
+same contents.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/data/v={version:08d}"
+def attempt_path(root: str, version: int) -> str:
+    """A new folder for one attempt at writing a version."""
+    return f"{root.rstrip('/')}/data/v={version:08d}-{uuid.uuid4().hex}"
 
 
 def commit_log_path(root: str) -> str:
@@ -25,8 +31,14 @@ def commit_log_path(root: str) -> str:
 
 
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Versions of the table whose write committed, one row each (column ``version``)."""
-    return spark.read.schema("version BIGINT").json(commit_log_path(root))
+    """Versions of the table whose write committed: columns ``version`` and ``path``."""
+    return spark.read.schema("version BIGINT, path STRING").json(commit_log_path(root))
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    """The folder holding a committed version."""
+    row = committed_versions(spark, root).where(F.col("version") == version).agg(F.max("path")).first()
+    return row[0]
 
 
 def current_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
@@ -45,10 +57,12 @@ def current_version(spark: SparkSession, root: str, below: int | None = None) ->
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
     """Writes ``df`` as the given version of the table, then logs the commit."""
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+    path = attempt_path(root, version)
+    df.write.parquet(path)
     spark = df.sparkSession
-    entry = spark.range(1).select(F.lit(version).cast("long").alias("version"))
+    entry = spark.range(1).select(
+        F.lit(version).cast("long").alias("version"), F.lit(path).alias("path")
+    )
     entry.coalesce(1).write.mode("append").json(commit_log_path(root))
     return path
 
@@ -56,7 +70,7 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The table's current version, or None when nothing is committed yet."""
     version = current_version(spark, root)
-    return None if version is None else spark.read.parquet(version_path(root, version))
+    return None if version is None else spark.read.parquet(version_path(spark, root, version))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, root: str) -> int:

@@ -98,8 +98,9 @@ class InvalidMessageError(RuntimeError):
 def strict_batch_writer(cells_path: str):
     """A ``foreachBatch`` function that writes cells up to the first invalid message.
 
-    Each micro-batch's cells go to their own ``batch_id=<n>`` folder, replaced
-    on a retry, so a replayed batch writes the same cells once.
+    Each micro-batch's cells are appended to its own ``batch_id=<n>`` folder;
+    a replayed batch appends the same cells again, and readers keep one cell
+    per (partition, offset, qualifier).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -122,7 +123,7 @@ def strict_batch_writer(cells_path: str):
                     F.lit(pos["offset"]).alias("offset"),
                 )
                 keep = parsed.where(order < before)
-            cells_from_parsed(keep).write.mode("overwrite").parquet(
+            cells_from_parsed(keep).write.mode("append").parquet(
                 f"{cells_path}/batch_id={batch_id}"
             )
             if first_bad is not None:

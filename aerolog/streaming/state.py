@@ -13,9 +13,10 @@
   finalized once, two hours of event time after they close, and later
   readings for them are dropped.
 
-Change logs are written per micro-batch into ``batch_id=<n>`` folders, replaced
-when a batch is replayed, so a restart from the checkpoint has no double
-effect; readers fold the log into the current table.
+Change logs are appended per micro-batch into ``batch_id=<n>`` folders. A
+batch replayed after a failure appends the same rows again under the same
+batch id, and readers fold the log into the current table by key, so a
+restart from the checkpoint has no double effect and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from aerolog.streaming.ingest import trigger_options
 
 def _changelog_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
@@ -63,7 +64,7 @@ def upsert_writer(table_root: str):
     """``foreachBatch`` function merging a micro-batch's latest readings into the keyed table.
 
     Version ``batch_id + 1`` is built from the newest version below it, so a
-    replayed batch rewrites the same version with the same rows.
+    replayed batch logs the same version again with the same rows.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +74,7 @@ def upsert_writer(table_root: str):
         below = versioned.current_version(spark, table_root, below=version)
         previous = None
         if below is not None:
-            previous = spark.read.parquet(versioned.version_path(table_root, below))
+            previous = spark.read.parquet(versioned.version_path(spark, table_root, below))
         merged = updates if previous is None else latest_readings(
             previous.select(*DECODED_COLUMNS).unionByName(updates.select(*DECODED_COLUMNS))
         )
