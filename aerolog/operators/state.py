@@ -98,16 +98,22 @@ def row_prefix_scan(cells: DataFrame, prefix: str) -> DataFrame:
     return latest_by(matching, ["row_key", "qualifier"], arrival(), cols).select(*cols)
 
 
-def cell_history(cells: DataFrame, chunk_us: int = 3_600_000_000) -> DataFrame:
+def cell_history(
+    cells: DataFrame, max_versions: int | None = None, chunk_us: int = 3_600_000_000
+) -> DataFrame:
     """Every distinct cell with its version: 1 for the newest of its column.
 
     Versions are numbered per (row_key, family, qualifier) by position, newest
     first, without gaps. The numbering runs per hour of ``log_ts`` and adds
-    the counts of newer hours, so a busy row splits over many tasks.
+    the counts of newer hours, so a busy row splits over many tasks. With
+    ``max_versions`` only that many newest versions are kept (1 gives the
+    table's current contents).
     """
     chunked = cells.select(*CELL_COLUMNS).withColumn("_chunk", chunk_index(F.col("log_ts"), chunk_us))
     chunked = chunked.repartition(*CELL_KEY, "_chunk").distinct()
     numbered = row_number_by(chunked, CELL_KEY, "_chunk", ["log_ts", "partition", "offset"], "version")
+    if max_versions is not None:
+        numbered = numbered.where(F.col("version") <= max_versions)
     return numbered.select(*CELL_COLUMNS, "version")
 
 

@@ -135,6 +135,27 @@ def publish_messages(messages: DataFrame, folder: str) -> None:
     out.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("append").parquet(folder)
 
 
+def publish_stream(messages: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
+    """Appends a stream of messages to a topic folder; returns the running query.
+
+    The file sink commits each micro-batch's files together, and the
+    checkpoint makes a restart continue without writing a batch twice.
+    """
+    cols = [c for c in MESSAGE_SCHEMA.fieldNames() if c in messages.columns]
+    out = messages.select(*cols)
+    if "topic" not in out.columns:
+        out = out.withColumn("topic", F.lit(TOPIC))
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return (
+        out.select(*MESSAGE_SCHEMA.fieldNames())
+        .writeStream.format("parquet")
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def publish_messages_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC) -> None:
     """Appends a batch of unkeyed messages to a Kafka topic (needs the Kafka connector)."""
     messages.select("value").write.format("kafka").options(

@@ -60,6 +60,12 @@ def start_ingest(
     """Starts the cell query and the dead-letter query over one message stream."""
     trigger = trigger_options(available_now, interval)
     parsed = parse_messages(stream, ["log_ts", "partition", "offset", "reason", *field_columns()])
+    # Per-batch outcome counts, reported in the query's progress as observed metrics.
+    parsed = parsed.observe(
+        "ingest_outcomes",
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.col("reason")).alias("invalid"),
+    )
     cells = (
         cells_from_parsed(parsed)
         .writeStream.format("parquet")

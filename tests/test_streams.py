@@ -125,3 +125,28 @@ def test_arrival_order_rules(spark):
     assert [(r["row_key"], r["value"]) for r in history] == [
         ("sensor_1", "40.0"), ("sensor_1", "30.0"), ("sensor_1", "10.0"), ("sensor_2", "20.0"), ("sensor_2", "20.0")
     ]
+
+
+def test_publish_stream_and_observed_counts(spark, scratch):
+    src = f"{scratch}/src"
+    msgs = topics.read_topic_folder(spark, data_dir(SMALL), "messages.parquet")
+    topics.publish_messages(msgs, src)
+    q = topics.publish_stream(topics.subscribe_topic_folder(spark, src), f"{scratch}/copy", f"{scratch}/ck_copy")
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/copy").count() == msgs.count()
+    queries = ingest.start_ingest(
+        topics.subscribe_topic_folder(spark, f"{scratch}/copy"), f"{scratch}/cells", f"{scratch}/dead", f"{scratch}/ck"
+    )
+    for q in queries:
+        q.awaitTermination()
+    observed = queries[0].lastProgress["observedMetrics"]["ingest_outcomes"]
+    assert observed["messages"] == msgs.count()
+    assert observed["invalid"] == spark.read.parquet(f"{scratch}/dead").count()
+
+
+def test_history_limited_to_current(spark):
+    from aerolog.plans import table as T
+
+    folder = data_dir(SMALL)
+    current = S.cell_history(spark.read.parquet(f"{folder}/cells.parquet"), max_versions=1).drop("version")
+    assert_rows(current, _rows(T.current_cells(spark, folder)), ["row_key", "family", "qualifier"])
