@@ -102,12 +102,21 @@ def pm25_aqi_daily(readings: DataFrame) -> DataFrame:
     last segment the index is 500.
     """
     timed = readings.where(F.col("event_time").isNotNull() & F.col("pm25").isNotNull())
+    exact = F.col("pm25").try_cast("decimal(38,10)")
     means = timed.groupBy("sensor_id", event_day().alias("day")).agg(
-        F.avg(F.col("pm25").cast("decimal(38,18)")).alias("_mean")
+        F.try_avg(exact).alias("_exact"),
+        F.count(exact).alias("_exact_n"),
+        F.count(F.lit(1)).alias("_n"),
+        F.avg("pm25").alias("_float"),
     )
     # The mean is summed in decimal so that truncating it is exact: a mean of
     # 26.7 must not come out as 26.699999... from the order of float additions.
-    c = F.greatest(F.floor(F.col("_mean") * 10).cast("double") / 10, F.lit(0.0))
+    # Values beyond the decimal's range (or NaN) fall back to the float mean.
+    decimal_ok = F.col("_exact").isNotNull() & (F.col("_exact_n") == F.col("_n"))
+    truncated = F.when(
+        decimal_ok, F.floor(F.col("_exact") * 10).cast("double") / 10
+    ).otherwise(F.floor(F.col("_float") * 10) / 10)
+    c = F.greatest(truncated, F.lit(0.0))
     aqi = None
     category = None
     for c_lo, c_hi, i_lo, i_hi, name in AQI_BREAKPOINTS:
