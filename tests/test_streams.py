@@ -150,3 +150,37 @@ def test_history_limited_to_current(spark):
     folder = data_dir(SMALL)
     current = S.cell_history(spark.read.parquet(f"{folder}/cells.parquet"), max_versions=1).drop("version")
     assert_rows(current, _rows(T.current_cells(spark, folder)), ["row_key", "family", "qualifier"])
+
+
+def test_subscribe_stops_and_resumes_mid_topic(spark, scratch):
+    msgs = topics.read_topic_folder(spark, data_dir(SMALL), "messages.parquet")
+    topic_dir = f"{scratch}/topic"
+    for p in range(4):
+        topics.publish_messages(msgs.where(F.col("partition") == p), topic_dir)
+
+    def start(**trigger):
+        return (
+            topics.subscribe_topic_folder(spark, topic_dir, max_files_per_trigger=1)
+            .writeStream.format("parquet")
+            .option("path", f"{scratch}/out")
+            .option("checkpointLocation", f"{scratch}/ck")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def run(**trigger):
+        start(**trigger).awaitTermination()
+        return spark.read.parquet(f"{scratch}/out").count()
+
+    import time
+
+    q = start(processingTime="30 seconds")
+    while not any(p["numInputRows"] > 0 for p in q.recentProgress):
+        time.sleep(0.2)
+    q.stop()
+    first = spark.read.parquet(f"{scratch}/out").count()
+    assert 0 < first < msgs.count()
+    assert run(availableNow=True) == msgs.count()
+    assert run(availableNow=True) == msgs.count()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.dropDuplicates().count() == msgs.dropDuplicates().count()
