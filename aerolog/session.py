@@ -6,11 +6,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes. Times are UTC instants; JSON keys may repeat
-# in messages (the last one wins), which variant parsing must allow.
+# Settings the jobs' results depend on. Times are UTC instants; JSON keys may
+# repeat in messages (the last one wins), which variant parsing must allow.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Execution settings a new session starts with: adaptive execution re-plans
+# joins from measured sizes, coalesces small shuffle partitions and splits
+# skewed ones. A cluster's own settings take precedence on an existing session.
+DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,7 +33,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = dict(REQUIRED_CONF)
+    conf = {**DEFAULT_CONF, **REQUIRED_CONF}
     conf["spark.ui.enabled"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -35,12 +41,14 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    apply_required_conf(spark)
+    for key, value in conf.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
     return spark
 
 
 def apply_required_conf(spark: SparkSession) -> None:
-    """Set the runtime settings the jobs depend on on an existing session."""
+    """Set the settings the jobs' results depend on, on an existing session."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
 
