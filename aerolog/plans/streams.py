@@ -41,11 +41,8 @@ def subscribe_topic(spark: SparkSession, root: str) -> DataFrame:
 def ingest_sensor_stream(spark: SparkSession, root: str) -> DataFrame:
     """The cell table after the restartable ingest has consumed the whole topic."""
     base = fresh_folder(spark, "ingest")
-    for query in ingest.start_ingest(
-        _stream(spark, root), f"{base}/cells", f"{base}/dead_letters", f"{base}/checkpoint"
-    ):
-        query.awaitTermination()
-    return ingest.read_ingested_cells(spark, f"{base}/cells").select(*CELL_SCHEMA.fieldNames())
+    ingest.start_ingest(_stream(spark, root), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return ingest.read_ingested_cells(spark, f"{base}/table").select(*CELL_SCHEMA.fieldNames())
 
 
 def ingest_strict_stop(spark: SparkSession, root: str) -> DataFrame:

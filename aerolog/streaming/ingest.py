@@ -1,11 +1,11 @@
 """The ingest job as Structured Streaming queries.
 
 ``start_ingest`` is the restartable ingest: every valid message becomes its
-six cells, appended through a file sink, and every invalid one goes, with its
-reason and position, to a dead-letter folder. A micro-batch's files become
-visible together when the sink commits the batch, so a message's six cells
-appear together or not at all; the checkpoint records which input was
-consumed, so a restart resumes without loss or duplicates.
+six cells and every invalid one a dead letter with its reason and position,
+both appended through one file sink partitioned by kind. A micro-batch's
+files become visible together when the sink commits the batch, so a
+message's six cells appear together or not at all; the checkpoint records
+which input was consumed, so a restart resumes without loss or duplicates.
 
 ``start_strict_ingest`` keeps the original job's contract instead: the first
 invalid message in arrival order stops the job with an error. Cells of the
@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolog.operators.messages import (
     field_columns,
     invalid_message_error,
-    invalid_messages,
     parse_messages,
     stored_columns,
     wide_rows_to_cells,
@@ -49,54 +48,90 @@ def trigger_options(available_now: bool = True, interval: str | None = None) ->
     return {"processingTime": interval or "10 seconds"}
 
 
-def start_ingest(
-    stream: DataFrame,
-    cells_path: str,
-    dead_letter_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    interval: str | None = None,
-) -> list[StreamingQuery]:
-    """Starts the cell query and the dead-letter query over one message stream."""
-    trigger = trigger_options(available_now, interval)
-    parsed = parse_messages(stream, ["log_ts", "partition", "offset", "reason", *field_columns()])
+def ingest_rows(stream: DataFrame) -> DataFrame:
+    """Both outputs of the ingest as one frame, told apart by ``kind``.
+
+    ``kind = 'cell'`` rows are the six cells of each valid message;
+    ``kind = 'dead_letter'`` rows carry an invalid message's position, its
+    bytes untouched (``raw``) and its ``reason``. Each message is parsed once.
+    """
+    parsed = parse_messages(stream, ["log_ts", "partition", "offset", "value", "reason", *field_columns()])
     # Per-batch outcome counts, reported in the query's progress as observed metrics.
     parsed = parsed.observe(
         "ingest_outcomes",
         F.count(F.lit(1)).alias("messages"),
         F.count(F.col("reason")).alias("invalid"),
     )
-    cells = (
-        cells_from_parsed(parsed)
-        .writeStream.format("parquet")
-        .option("path", cells_path)
-        .option("checkpointLocation", f"{checkpoint}/cells")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
+    cells = cells_from_parsed(parsed).select(
+        F.lit("cell").alias("kind"),
+        "row_key",
+        "family",
+        "qualifier",
+        "value",
+        "log_ts",
+        "partition",
+        "offset",
+        F.lit(None).cast("binary").alias("raw"),
+        F.lit(None).cast("string").alias("reason"),
     )
-    dead = (
-        invalid_messages(stream, dedupe=False)
+    dead = parsed.where(F.col("reason").isNotNull()).select(
+        F.lit("dead_letter").alias("kind"),
+        F.lit(None).cast("string").alias("row_key"),
+        F.lit(None).cast("string").alias("family"),
+        F.lit(None).cast("string").alias("qualifier"),
+        F.lit(None).cast("string").alias("value"),
+        "log_ts",
+        "partition",
+        "offset",
+        F.col("value").alias("raw"),
+        "reason",
+    )
+    return cells.unionByName(dead)
+
+
+def start_ingest(
+    stream: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Starts the ingest: one file-sink query writing cells and dead letters.
+
+    The sink is partitioned by ``kind``, so cells and dead letters land in
+    their own folders; a micro-batch's files of both kinds become visible in
+    one commit.
+    """
+    return (
+        ingest_rows(stream)
         .writeStream.format("parquet")
-        .option("path", dead_letter_path)
-        .option("checkpointLocation", f"{checkpoint}/dead_letters")
+        .partitionBy("kind")
+        .option("path", table_path)
+        .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(**trigger)
+        .trigger(**trigger_options(available_now, interval))
         .start()
     )
-    return [cells, dead]
 
 
-def read_ingested_cells(spark: SparkSession, cells_path: str) -> DataFrame:
-    """The cell table a stream wrote, one cell per (partition, offset, qualifier).
+def read_ingested_cells(spark: SparkSession, table_path: str) -> DataFrame:
+    """The cell table the ingest wrote, one cell per (partition, offset, qualifier).
 
     Copies of a position in the topic are one message; the sink may hold
     their cells more than once, so readers keep one.
     """
-    cells = spark.read.parquet(cells_path)
+    cells = spark.read.parquet(table_path).where(F.col("kind") == "cell")
+    cells = cells.select("row_key", "family", "qualifier", "value", "log_ts", "partition", "offset")
     return cells.dropDuplicates(["partition", "offset", "qualifier"])
 
 
+def read_dead_letters(spark: SparkSession, table_path: str) -> DataFrame:
+    """The invalid messages the ingest set aside, with their reason, one per position."""
+    dead = spark.read.parquet(table_path).where(F.col("kind") == "dead_letter")
+    dead = dead.select("partition", "offset", "log_ts", F.col("raw").alias("value"), "reason")
+    return dead.dropDuplicates(["partition", "offset"])
+
+
 class InvalidMessageError(RuntimeError):
     """Raised by the strict ingest at the first invalid message."""
 

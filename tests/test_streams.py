@@ -76,12 +76,8 @@ def test_ingest_resumes_and_strict_ingest_stops(spark, scratch):
     topic_dir, ck = f"{scratch}/topic", f"{scratch}/ck"
 
     def run():
-        queries = ingest.start_ingest(
-            topics.subscribe_topic_folder(spark, topic_dir), f"{scratch}/cells", f"{scratch}/dead", ck
-        )
-        for q in queries:
-            q.awaitTermination()
-        return spark.read.parquet(f"{scratch}/cells").count()
+        ingest.start_ingest(topics.subscribe_topic_folder(spark, topic_dir), f"{scratch}/table", ck).awaitTermination()
+        return ingest.read_ingested_cells(spark, f"{scratch}/table").count()
 
     _publish(spark, spark.createDataFrame(first, MESSAGE_SCHEMA), topic_dir)
     assert run() == 6 * len(first)
@@ -91,7 +87,7 @@ def test_ingest_resumes_and_strict_ingest_stops(spark, scratch):
     bad = [("sensor-readings", 99, 0, dt.datetime(2030, 1, 1), b"{bad")]
     _publish(spark, spark.createDataFrame(bad, MESSAGE_SCHEMA), topic_dir)
     assert run() == 6 * (len(first) + len(second))
-    assert spark.read.parquet(f"{scratch}/dead").select("reason").first()[0] == "malformed_json"
+    assert ingest.read_dead_letters(spark, f"{scratch}/table").select("reason").first()[0] == "malformed_json"
 
     strict_ck, strict_cells = f"{scratch}/strict_ck", f"{scratch}/strict_cells"
     for _ in range(2):
@@ -134,14 +130,13 @@ def test_publish_stream_and_observed_counts(spark, scratch):
     q = topics.publish_stream(topics.subscribe_topic_folder(spark, src), f"{scratch}/copy", f"{scratch}/ck_copy")
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch}/copy").count() == msgs.count()
-    queries = ingest.start_ingest(
-        topics.subscribe_topic_folder(spark, f"{scratch}/copy"), f"{scratch}/cells", f"{scratch}/dead", f"{scratch}/ck"
-    )
-    for q in queries:
-        q.awaitTermination()
-    observed = queries[0].lastProgress["observedMetrics"]["ingest_outcomes"]
+    query = ingest.start_ingest(topics.subscribe_topic_folder(spark, f"{scratch}/copy"), f"{scratch}/table", f"{scratch}/ck")
+    query.awaitTermination()
+    observed = query.lastProgress["observedMetrics"]["ingest_outcomes"]
     assert observed["messages"] == msgs.count()
-    assert observed["invalid"] == spark.read.parquet(f"{scratch}/dead").count()
+    dead = spark.read.parquet(f"{scratch}/table").where("kind = 'dead_letter'")
+    assert observed["invalid"] == dead.count()
+    assert ingest.read_dead_letters(spark, f"{scratch}/table").count() == M.invalid_messages(msgs).count()
 
 
 def test_history_limited_to_current(spark):
