@@ -19,8 +19,10 @@ from aerolog.streaming import ingest, state
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
+    """The landed topic as a stream, each micro-batch spread over the cluster's cores."""
     apply_required_conf(spark)
-    return topics.subscribe_topic_folder(spark, root, "messages.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return topics.subscribe_topic_folder(spark, root, "messages.parquet", min_partitions=cores)
 
 
 def subscribe_topic(spark: SparkSession, root: str) -> DataFrame:

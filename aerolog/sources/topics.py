@@ -23,20 +23,27 @@ from aerolog.schemas import MESSAGE_SCHEMA, TOPIC
 
 
 def kafka_source_options(
-    bootstrap_servers: str, topic: str = TOPIC, starting_offsets: str = "earliest"
+    bootstrap_servers: str,
+    topic: str = TOPIC,
+    starting_offsets: str = "earliest",
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options for reading a topic with Spark's Kafka source.
 
     ``starting_offsets`` applies only when the query has no checkpoint yet;
     afterwards the checkpoint's offsets win, so a restart resumes.
+    ``min_partitions`` splits busy topic partitions into more tasks.
     """
-    return {
+    options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
         "includeHeaders": "false",
     }
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
 
 
 def kafka_sink_options(bootstrap_servers: str, topic: str = TOPIC) -> dict[str, str]:
@@ -75,19 +82,27 @@ def read_topic_folder(spark: SparkSession, folder: str, file_glob: str | None =
 
 
 def subscribe_topic_folder(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The topic folder as an unbounded stream of messages, in file arrival order.
 
     Started with a fresh checkpoint the query reads everything retained;
     restarted from its checkpoint it continues after the last committed batch.
+    ``min_partitions`` spreads each micro-batch round-robin over that many
+    tasks, for topics landed as a few large files (a micro-batch of many
+    files already has enough splits).
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def subscribe_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC) -> DataFrame:

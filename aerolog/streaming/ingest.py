@@ -27,6 +27,7 @@ from aerolog.operators.messages import (
     wide_rows_to_cells,
 )
 from aerolog.functions import jsonfields as J
+from aerolog.schemas import QUALIFIERS
 
 
 def cells_from_parsed(parsed: DataFrame, family: str = "cf1") -> DataFrame:
@@ -48,12 +49,13 @@ def trigger_options(available_now: bool = True, interval: str | None = None) ->
     return {"processingTime": interval or "10 seconds"}
 
 
-def ingest_rows(stream: DataFrame) -> DataFrame:
+def ingest_rows(stream: DataFrame, family: str = "cf1") -> DataFrame:
     """Both outputs of the ingest as one frame, told apart by ``kind``.
 
     ``kind = 'cell'`` rows are the six cells of each valid message;
     ``kind = 'dead_letter'`` rows carry an invalid message's position, its
-    bytes untouched (``raw``) and its ``reason``. Each message is parsed once.
+    bytes untouched (``raw``) and its ``reason``. Each message is parsed once
+    and expanded by one generator into its six cells or its dead letter.
     """
     parsed = parse_messages(stream, ["log_ts", "partition", "offset", "value", "reason", *field_columns()])
     # Per-batch outcome counts, reported in the query's progress as observed metrics.
@@ -62,31 +64,29 @@ def ingest_rows(stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count(F.col("reason")).alias("invalid"),
     )
-    cells = cells_from_parsed(parsed).select(
-        F.lit("cell").alias("kind"),
-        "row_key",
-        "family",
-        "qualifier",
-        "value",
-        "log_ts",
-        "partition",
-        "offset",
-        F.lit(None).cast("binary").alias("raw"),
-        F.lit(None).cast("string").alias("reason"),
+    row_key = J.as_string(F.col("_v_sensor_id"), F.col("_k_sensor_id"))
+    texts = dict(zip(QUALIFIERS, stored_columns()))
+
+    def out(kind, key, fam, qualifier, text, raw, reason):
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            key.cast("string").alias("row_key"),
+            fam.cast("string").alias("family"),
+            qualifier.cast("string").alias("qualifier"),
+            text.cast("string").alias("value"),
+            raw.cast("binary").alias("raw"),
+            reason.cast("string").alias("reason"),
+        )
+
+    none = F.lit(None)
+    cells = F.array(*[out("cell", row_key, F.lit(family), F.lit(q), texts[q], none, none) for q in QUALIFIERS])
+    dead = F.array(out("dead_letter", none, none, none, none, F.col("value"), F.col("reason")))
+    rows = parsed.select(
+        "log_ts", "partition", "offset", F.inline(F.when(F.col("reason").isNull(), cells).otherwise(dead))
     )
-    dead = parsed.where(F.col("reason").isNotNull()).select(
-        F.lit("dead_letter").alias("kind"),
-        F.lit(None).cast("string").alias("row_key"),
-        F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("qualifier"),
-        F.lit(None).cast("string").alias("value"),
-        "log_ts",
-        "partition",
-        "offset",
-        F.col("value").alias("raw"),
-        "reason",
+    return rows.select(
+        "kind", "row_key", "family", "qualifier", "value", "log_ts", "partition", "offset", "raw", "reason"
     )
-    return cells.unionByName(dead)
 
 
 def start_ingest(
