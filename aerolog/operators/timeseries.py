@@ -148,9 +148,12 @@ def rolling_24h_pm25(readings: DataFrame, chunk_us: int = ordered.HOUR_US) -> Da
         F.col("pm25").alias("_v"),
         F.when(F.col("pm25").isNotNull(), F.lit(1)).alias("_n"),
     )
-    data = timed.select("sensor_id", "partition", "offset", "_t", F.lit(0).alias("_kind"), "_v", "_n")
+    data = timed.select(
+        "sensor_id", "event_time", "partition", "offset", "_t", F.lit(0).alias("_kind"), "_v", "_n"
+    )
     starts = timed.select(
         "sensor_id",
+        F.lit(None).cast("timestamp_ntz").alias("event_time"),
         "partition",
         "offset",
         (F.col("_t") - ordered.DAY_US).alias("_t"),
@@ -161,7 +164,7 @@ def rolling_24h_pm25(readings: DataFrame, chunk_us: int = ordered.HOUR_US) -> Da
     both = data.unionByName(starts).withColumn("_chunk", F.floor(F.col("_t") / chunk_us).cast("long"))
     totals = ordered.running_totals(both, ["sensor_id"], "_chunk", ["_t", "_kind"], ["_v", "_n"])
     at_t = totals.where(F.col("_kind") == 0).select(
-        "sensor_id", "partition", "offset", "_t", "_v_total", "_n_total"
+        "sensor_id", "event_time", "partition", "offset", "_v_total", "_n_total"
     )
     before = totals.where(F.col("_kind") == 1).select(
         "partition", "offset", F.col("_v_total").alias("_v_before"), F.col("_n_total").alias("_n_before")
@@ -169,7 +172,7 @@ def rolling_24h_pm25(readings: DataFrame, chunk_us: int = ordered.HOUR_US) -> Da
     window = at_t.join(before, ["partition", "offset"])
     n24 = (F.col("_n_total") - F.col("_n_before")).cast("long")
     mean24 = F.when(n24 > 0, (F.col("_v_total") - F.col("_v_before")) / n24)
-    return window.join(timed.select("partition", "offset", "event_time"), ["partition", "offset"]).select(
+    return window.select(
         "sensor_id", "event_time", "partition", "offset", mean24.alias("mean24"), n24.alias("n24")
     )
 
