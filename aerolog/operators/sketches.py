@@ -13,29 +13,32 @@ summary of at most ``k`` rows; the partition summaries are added up by item
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cut(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - threshold
-    return counts[counts > 0]
+def _summarize(k: int, item: str):
+    """The per-partition fold, built as a closure so Spark ships it by value.
 
+    Python workers then need only pandas, not this package, to run it.
+    """
 
-def _summarize(k: int, item: str):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+    def cut(counts):
+        """Keep at most k counters: subtract the (k+1)-th largest count from all."""
+        if len(counts) <= k:
+            return counts
+        threshold = counts.nlargest(k + 1).iloc[-1]
+        counts = counts - threshold
+        return counts[counts > 0]
+
+    def fold(batches):
+        import pandas
+
+        counts = pandas.Series(dtype="int64")
         for batch in batches:
             seen = batch[item].value_counts()
-            counts = _cut(counts.add(seen, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({item: counts.index.astype(object), "count": counts.values.astype("int64")})
+            counts = cut(counts.add(seen, fill_value=0).astype("int64"))
+        yield pandas.DataFrame({item: counts.index.astype(object), "count": counts.values.astype("int64")})
 
     return fold
 
