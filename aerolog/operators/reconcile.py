@@ -15,10 +15,13 @@ def overlap_reconciliation(cells: DataFrame, messages: DataFrame) -> DataFrame:
 
     ``invalid_message`` when the topic's message is not valid, else
     ``different_values`` when the row key, the timestamp text or any typed
-    metric differs (null equal to null). Both sides are keyed by position and
-    joined with one shuffle on (partition, offset).
+    metric differs (null equal to null). Each side is shuffled once, on
+    (partition, offset), and the join reuses that partitioning (or broadcasts
+    a side that adaptive execution measures as small).
     """
-    stored = cells_to_readings(cells)
+    # Partitioned on the position first, the per-write pivot, the topic's
+    # de-duplication and the join all use one partitioning: no reshuffle.
+    stored = cells_to_readings(cells.repartition("partition", "offset"))
     parsed = parse_messages(messages, ["partition", "offset", "reason", *field_columns()])
     topic = one_per_position(
         parsed.select(
