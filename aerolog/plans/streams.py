@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQueryException
 
 from aerolog.operators.messages import one_per_position
 from aerolog.schemas import CELL_SCHEMA, MESSAGE_SCHEMA
-from aerolog.session import apply_required_conf, fresh_folder
+from aerolog.session import apply_required_conf, fresh_folder, parallelism
 from aerolog.sources import topics, versioned
 from aerolog.streaming import ingest, state
 
@@ -21,8 +21,7 @@ from aerolog.streaming import ingest, state
 def _stream(spark: SparkSession, root: str) -> DataFrame:
     """The landed topic as a stream, each micro-batch spread over the cluster's cores."""
     apply_required_conf(spark)
-    cores = spark.sparkContext.defaultParallelism
-    return topics.subscribe_topic_folder(spark, root, "messages.parquet", min_partitions=cores)
+    return topics.subscribe_topic_folder(spark, root, "messages.parquet", min_partitions=parallelism(spark))
 
 
 def subscribe_topic(spark: SparkSession, root: str) -> DataFrame:

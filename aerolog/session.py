@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings the jobs' results depend on. Times are UTC instants; JSON keys may
@@ -53,6 +54,14 @@ def apply_required_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def parallelism(spark: SparkSession) -> int | None:
+    """The cluster's default parallelism, or None on a session without a SparkContext (Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except PySparkNotImplementedError:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -60,7 +69,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     must be a shared file system; the session that launched the job names it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not root and parallelism(spark) is not None:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(

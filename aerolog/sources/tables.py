@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolog.schemas import CELL_SCHEMA, GROUP_OFFSETS_SCHEMA, MESSAGE_SCHEMA, READING_SCHEMA
+from aerolog.session import parallelism
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,8 +27,8 @@ def spread(df: DataFrame) -> DataFrame:
     would leave most cores idle during the JSON parse. A scan of many files
     already has enough splits and is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    cores = parallelism(df.sparkSession)
+    if cores is not None and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
