@@ -148,6 +148,9 @@ def rolling_24h_pm25(readings: DataFrame, chunk_us: int = ordered.HOUR_US) -> Da
         F.col("pm25").alias("_v"),
         F.when(F.col("pm25").isNotNull(), F.lit(1)).alias("_n"),
     )
+    # Written once below spark.checkpoint.dir: the data rows and the window
+    # starts both come from it, so the input is decoded once.
+    timed = timed.checkpoint(eager=True)
     data = timed.select(
         "sensor_id", "event_time", "partition", "offset", "_t", F.lit(0).alias("_kind"), "_v", "_n"
     )
@@ -217,6 +220,9 @@ def time_weighted_daily_pm25(readings: DataFrame, chunk_us: int = ordered.HOUR_U
         "_t", wall_clock_micros(F.col("event_time"))
     )
     points = points.withColumn("_chunk", F.floor(F.col("_t") / chunk_us).cast("long"))
+    # Written once below spark.checkpoint.dir: the ordered scan's row and
+    # carry branches both read it, so the input is decoded once.
+    points = points.checkpoint(eager=True)
     midnight = wall_clock_micros(F.date_add(F.col("day"), 1).cast("timestamp_ntz"))
     held = ordered.next_value(points, ["sensor_id", "day"], "_chunk", ["_t"], "_t", "_next")
     held = held.withColumn("_dur", (F.coalesce(F.col("_next"), midnight) - F.col("_t")) / 1e6)
