@@ -26,3 +26,20 @@ def test_decode_undoes_encode(spark, rows):
         got = decoded[i]
         assert (got["sensor_id"], got["timestamp"]) == (r[0], r[1])
         assert [got[m] for m in ("temperature", "humidity", "pm25", "co2", "nox")] == list(r[2:])
+
+
+def test_results_ignore_partition_count(spark):
+    from aerolog.plans import table, topic
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    jobs = [topic.latest_readings, topic.late_arrivals, topic.sensor_sessions, table.cell_history]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(job(spark, folder).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
