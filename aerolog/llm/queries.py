@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm import bytebpe, linededup, qualityrules, tokenfiles
+from aerolog.llm import benchmarkleaks, bytebpe, compressquality, language, linededup, qualityrules, tokenfiles, warc
 from aerolog.llm.rows import tokenizer_file
 from aerolog.session import fresh_folder
 from aerolog.sources.tables import read_table
@@ -54,3 +54,70 @@ def encode_and_decode_bytes(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What the web archive holds of each page: its own payload, or a reference to an equal one."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    files = warc.write_archives(warc.payloads(pages), fresh_folder(spark, "archives"))
+    records = warc.read_archives(files)
+
+    def page(record_id: str):
+        kind = pages.schema["page_id"].dataType
+        return F.regexp_extract(record_id, r"^<urn:page:(.*)>$", 1).cast(kind)
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which benchmark items each document repeats, and how many of its words they cover."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    leaks = benchmarkleaks.find_leaks(docs, read_table(spark, root, "benchmark"))
+    n_hit = benchmarkleaks.covered_words("spans")
+    return leaks.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.encode(F.array_join("items", ","), "UTF-8"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def _fold(parts: int):
+    """The part, out of ``parts``, that a document's id falls in."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learnt from two thirds of the documents; the rest are marked ``held_out``."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = _fold(3) == 1
+    labels = docs.where(~held_out).select(F.col("doc_id").alias("id"), F.col("lang").alias("label"))
+    found = language.identify(docs, language.fit_documents(docs, labels))
+    found = found.withColumnsRenamed({"id": "doc_id", "language": "lang_pred"})
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def _quality_model(spark: SparkSession, docs: DataFrame, root: str) -> compressquality.CompressionModel:
+    """Learnt from three quarters of the labelled documents."""
+    labels = read_table(spark, root, "labels").where(_fold(4) != 2)
+    return compressquality.fit_documents(docs, labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
+
+
+# Documents are kept from this probability of being good.
+GOOD_FROM = 0.7
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's probability of being good text; documents not learnt from are marked ``held_out``."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = compressquality.score(docs, _quality_model(spark, docs, root), score_col="score")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
