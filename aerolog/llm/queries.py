@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm import benchmarkleaks, bytebpe, compressquality, language, linededup, qualityrules, tokenfiles, warc
+from aerolog.llm import benchmarkleaks, bytebpe, compressquality, language, linededup, nearduplicates, qualityrules, tokenfiles, warc
 from aerolog.llm.rows import tokenizer_file
 from aerolog.session import fresh_folder
 from aerolog.sources.tables import read_table
@@ -121,3 +121,9 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     scored = compressquality.score(docs, _quality_model(spark, docs, root), score_col="score")
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is linked with."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return nearduplicates.near_duplicates(docs).select(F.col("id").alias("doc_id"), "class_id", "n_links", "n_similar_texts")
