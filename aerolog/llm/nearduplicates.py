@@ -186,10 +186,10 @@ def _links(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, recall: float = RECALL, size: int = SHINGLE) -> DataFrame:
-    """(id, text_key, class_id, n_links, n_similar_texts) for every document.
+    """(id, text_key, class_id, class_key, n_links, n_similar_texts) for every document.
 
     ``class_id`` is the smallest id that the document is connected with, its
-    own if there is none. ``n_links`` counts the other documents that reach the
+    own if there is none; ``class_key`` is the hash of that document's text. ``n_links`` counts the other documents that reach the
     similarity, copies included; ``n_similar_texts`` the different texts among
     them that aren't copies.
     """
@@ -201,7 +201,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     bands = bands_for(similarity, recall)
     signed = stored(signatures(docs, id_col, text_col, bands, size=size), "signed")
-    texts = signed.where("node IS NOT NULL").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(ID, TEXT_KEY)).alias("sample"), F.any_value("bands").alias("bands"))
+    # The first document: ids before rows without one, then the smallest.
+    first = F.struct(F.col(ID).isNull().alias("no_id"), ID, TEXT_KEY)
+    texts = signed.where("node IS NOT NULL").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min(first).alias("sample"), F.any_value("bands").alias("bands"))
     texts = stored(texts, "texts")
 
     # Buckets with more than one text; of those with the same texts, the first.
@@ -230,14 +232,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     roots = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"), F.sum("texts").alias("similar"))
-    joined = texts.select("node", "copies", F.col(f"sample.{ID}").alias("least_id")).join(counts, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = joined.groupBy("root").agg(F.min("least_id").alias("class_id"))
-    joined = joined.join(classes, "root").select("node", "copies", "links", "similar", "class_id")
+    joined = texts.select("node", "copies", "sample").join(counts, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = joined.groupBy("root").agg(F.min("sample").alias("kept"))
+    joined = joined.join(classes, "root").select("node", "copies", "links", "similar", "kept")
     zero = F.lit(0).cast("long")
     return signed.select(ID, TEXT_KEY, "node").join(joined, "node", "left").select(
         ID,
         TEXT_KEY,
-        F.when(F.col("node").isNull(), F.col(ID)).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(F.col("node").isNull(), F.col(ID)).otherwise(F.col(f"kept.{ID}")).alias("class_id"),
+        F.when(F.col("node").isNull(), F.col(TEXT_KEY)).otherwise(F.col(f"kept.{TEXT_KEY}")).alias("class_key"),
         (F.coalesce("links", zero) + F.coalesce(F.col("copies") - 1, zero)).alias("n_links"),
         F.coalesce("similar", zero).alias("n_similar_texts"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm import benchmarkleaks, bytebpe, compressquality, language, linededup, nearduplicates, qualityrules, tokenfiles, warc
+from aerolog.llm import benchmarkleaks, bytebpe, compressquality, language, linededup, nearduplicates, qualityrules, repeatedpassages, tokenfiles, warc
 from aerolog.llm.rows import tokenizer_file
 from aerolog.session import fresh_folder
 from aerolog.sources.tables import read_table
@@ -105,7 +105,7 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "accepted")
 
 
-def _quality_model(spark: SparkSession, docs: DataFrame, root: str) -> compressquality.CompressionModel:
+def quality_model(spark: SparkSession, docs: DataFrame, root: str) -> compressquality.CompressionModel:
     """Learnt from three quarters of the labelled documents."""
     labels = read_table(spark, root, "labels").where(_fold(4) != 2)
     return compressquality.fit_documents(docs, labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
@@ -118,7 +118,7 @@ GOOD_FROM = 0.7
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Each document's probability of being good text; documents not learnt from are marked ``held_out``."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    scored = compressquality.score(docs, _quality_model(spark, docs, root), score_col="score")
+    scored = compressquality.score(docs, quality_model(spark, docs, root), score_col="score")
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
@@ -127,3 +127,10 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents it is linked with."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return nearduplicates.near_duplicates(docs).select(F.col("id").alias("doc_id"), "class_id", "n_links", "n_similar_texts")
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands elsewhere in the corpus too, in stretches of 200 bytes or more, and a digest of the rest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    kept = repeatedpassages.drop_repeated(docs, length=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
