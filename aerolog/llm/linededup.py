@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolog.llm.flattext import SpanHasher, byte_class, flat, line_spans, lower_ascii, slices
 from aerolog.llm.rows import ID, TEXT, TEXT_KEY, attach, free_name, identified
@@ -173,7 +174,7 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def without_lines(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     """The texts without the lines of the given numbers (null: all lines stay)."""
 
