@@ -17,8 +17,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
 
     Rows without an id, a label or a text are not learnt from.
     """
+    labels = labels.where("id IS NOT NULL AND label IS NOT NULL")
+    # Of a label with many documents, a share that holds about twice what is
+    # wanted is taken first, so that the ranking is small for every label.
+    counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    place = F.pmod(F.xxhash64("id", F.lit("place")), F.lit(1_000_000))
+    labels = labels.join(counts, "label").where(place * F.col("rows") < 2_000_000 * PER_LABEL)
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    ranked = labels.where("id IS NOT NULL AND label IS NOT NULL").withColumn("rank", F.row_number().over(order))
+    ranked = labels.withColumn("rank", F.row_number().over(order))
     chosen = ranked.where(F.col("rank") <= PER_LABEL).limit(MOST_ROWS).select("id", "label")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     texts = texts.where(F.length("text").between(1, MOST_CHARS))
