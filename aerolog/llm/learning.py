@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Documents learnt from: so many of each label, so many in all, none longer.
+# Documents learnt from: of the most frequent labels, so many of each, so many
+# in all, none longer.
+MOST_LABELS = 1_000
 PER_LABEL = 2_000
 MOST_ROWS = 50_000
 MOST_CHARS = 20_000
@@ -20,9 +22,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     labels = labels.where("id IS NOT NULL AND label IS NOT NULL")
     # Of a label with many documents, a share that holds about twice what is
     # wanted is taken first, so that the ranking is small for every label.
-    counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "label").limit(MOST_LABELS)
     place = F.pmod(F.xxhash64("id", F.lit("place")), F.lit(1_000_000))
-    labels = labels.join(counts, "label").where(place * F.col("rows") < 2_000_000 * PER_LABEL)
+    labels = labels.join(F.broadcast(counts), "label").where(place * F.col("rows") < 2_000_000 * PER_LABEL)
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     ranked = labels.withColumn("rank", F.row_number().over(order))
     chosen = ranked.where(F.col("rank") <= PER_LABEL).limit(MOST_ROWS).select("id", "label")

@@ -7,12 +7,12 @@ emptied when it has more than ``MOST_PIECES``; that costs time, not results.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import islice
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, islice
 
 import numpy as np
 
-from aerolog.llm.flattext import gather
+from aerolog.llm.flattext import gather, per_text
 
 MOST_PIECES = 400_000
 
@@ -36,17 +36,18 @@ class PieceTable:
         self.numbers = _Numbers()
         self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def ids_of(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def ids_of(self, texts: Iterable[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as lists of pieces, back to back, and the number of ids of each text."""
         if len(self.numbers) > MOST_PIECES:
             self.clear()
         known, number = len(self.numbers), self.numbers.__getitem__
-        places = [np.fromiter(map(number, pieces), np.int64, len(pieces)) for pieces in texts]
+        texts = list(texts)
+        first = np.append(0, np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))))
+        every = np.fromiter(map(number, chain.from_iterable(texts)), np.int64, int(first[-1]))
         if len(self.numbers) > known:
             ids, lengths = self.encode(list(islice(self.numbers, known, None)))
             starts = len(self.ids) + np.cumsum(lengths) - lengths
             self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
             self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
-        counts = np.array([self.lengths[p].sum() for p in places], np.int64)
-        every = np.concatenate(places) if places else np.zeros(0, np.int64)
-        return gather(self.ids, self.starts[every], self.lengths[every]), counts
+        lengths = self.lengths[every]
+        return gather(self.ids, self.starts[every], lengths), per_text(lengths, first)

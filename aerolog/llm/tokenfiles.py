@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import struct
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,10 @@ from aerolog.llm.rows import ID, TEXT, TEXT_KEY, identified
 from aerolog.llm.sharedfiles import create, new_name, open_at
 
 FRAME_BYTES = 256 << 10
+# Parts of words that the tokenizer takes at once; it needs about 1 KB for each.
+PARTS_AT_ONCE = 5_000
+# All of ASCII's but the apostrophe, which can begin a token with letters.
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 # The table's footer: number of frames, a flag for checksums, magic number.
 FOOTER, ENTRY = "<IBI", "<III"
@@ -119,12 +124,33 @@ def word_encoder(tokenizer_json: str):
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode(words):
-        lists = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        return np.fromiter((i for ids in lists for i in ids), np.uint32, int(lengths.sum())), lengths
-
-    return encode
+    # A word of ASCII letters needs no splitting: normalized, it goes to the
+    # tokenizer's model directly, which takes a third of the time.
+    normalize, model = tokenizer.normalizer.normalize_str, tokenizer.model
+    if [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("word")] != ["word"]:
+        raise ValueError("the tokenizer splits or changes words of plain letters")
+
+    def encode_some(parts):
+        simple = [part.isascii() and part.isalpha() for part in parts]
+        plain = iter(normalize(" ".join(compress(parts, simple))).split(" "))
+        others = iter(tokenizer.encode_batch_fast([part for part, s in zip(parts, simple) if not s], add_special_tokens=False))
+        return [[token.id for token in model.tokenize(next(plain))] if s else next(others).ids for s in simple]
+
+    def encode_parts(parts):
+        found, counts = [], []
+        for low in range(0, len(parts), PARTS_AT_ONCE):
+            lists = encode_some(parts[low : low + PARTS_AT_ONCE])
+            counts += map(len, lists)
+            found.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+        return np.concatenate(found), np.array(counts, np.int64)
+
+    def parts(word):
+        """The word without the punctuation at its end, and the punctuation: no token spans the two."""
+        stem = word.rstrip(PUNCTUATION)
+        return (stem, word[len(stem) :]) if stem and len(stem) < len(word) and stem[-1].isalpha() else (word,)
+
+    table = PieceTable(encode_parts)
+    return lambda words: table.ids_of(map(parts, words))
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_token: int) -> DataFrame:
