@@ -7,7 +7,7 @@ retained offsets, and from the partition's earliest offset otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,18 +37,21 @@ def resume_positions(group_offsets: DataFrame, messages: DataFrame) -> DataFrame
         F.explode(groups).alias("group_id"), "partition", "low", "high"
     )
     joined = grid.join(latest_commits(group_offsets), ["group_id", "partition"], "left")
-    in_range = (F.col("committed") >= F.col("low")) & (F.col("committed") <= F.col("high"))
-    in_range = F.coalesce(in_range, F.lit(False))
     return joined.select(
         "group_id",
         "partition",
         "committed",
-        F.when(in_range, F.col("committed")).otherwise(F.col("low")).alias("start_offset"),
-        (~in_range).alias("reset"),
+        F.when(_in_range(), F.col("committed")).otherwise(F.col("low")).alias("start_offset"),
+        (~_in_range()).alias("reset"),
         "high",
     )
 
 
+def _in_range() -> Column:
+    """Whether the committed offset lies within the retained ones (false without a commit)."""
+    return F.coalesce(F.col("committed").between(F.col("low"), F.col("high")), F.lit(False))
+
+
 def consumer_lag(group_offsets: DataFrame, messages: DataFrame) -> DataFrame:
     """Each group's lag behind the end of each topic partition."""
     positions = resume_positions(group_offsets, messages)
@@ -76,6 +79,11 @@ def offset_rewinds(group_offsets: DataFrame) -> DataFrame:
 
 
 def start_positions(group_offsets: DataFrame, messages: DataFrame, group_id: str) -> DataFrame:
-    """Per partition of the topic, the offset one group resumes from."""
-    positions = resume_positions(group_offsets, messages)
-    return positions.where(F.col("group_id") == group_id).select("partition", "start_offset")
+    """Per partition of the topic, the offset one group resumes from.
+
+    A group that never committed starts at each partition's smallest offset.
+    """
+    commits = latest_commits(group_offsets.where(F.col("group_id") == group_id)).drop("group_id")
+    joined = partition_bounds(messages).join(commits, "partition", "left")
+    start = F.when(_in_range(), F.col("committed")).otherwise(F.col("low"))
+    return joined.select("partition", start.alias("start_offset"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.operators import backfill, messages as msg, offsets, reconcile, state
+from aerolog.functions.rowkeys import repaired_keys
+from aerolog.operators import backfill, calibration, messages as msg, offsets, reconcile, rekey, state
 from aerolog.schemas import CELL_SCHEMA, TOPIC
 from aerolog.session import apply_required_conf, fresh_folder
 from aerolog.sources import generate, topics, versioned
@@ -18,6 +19,8 @@ from aerolog.sources.tables import read_cells, read_group_offsets, read_messages
 from aerolog.streaming.ingest import cells_from_parsed
 
 INGEST_GROUP = "cell-ingest"
+# The station whose PM2.5 the other sensors are calibrated against.
+REFERENCE_STATION = "sensor_7"
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -162,6 +165,70 @@ def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
     return written.select(*CELL_SCHEMA.fieldNames())
 
 
+def unified_reading_history(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one typed history of the backfill, the cell table and the topic, each reading once."""
+    out = fresh_folder(spark, "reading-history")
+    gateway = backfill.clean_backfill(backfill.with_backfill_reason(read_readings(spark, root)))
+    topic = msg.decode_valid(_messages(spark, root))
+    stored = state.cells_to_readings(read_cells(spark, root))
+    reconcile.unified_readings(gateway, topic, stored).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def ingest_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per topic partition what the ingest delivered, lost, rejected and still has to read.
+
+    The lost messages are written, bytes untouched, to a table for replay.
+    """
+    base = fresh_folder(spark, "delivery-audit")
+    messages = _messages(spark, root)
+    starts = offsets.start_positions(read_group_offsets(spark, root), messages, INGEST_GROUP)
+    reconcile.delivery_outcomes(messages, read_cells(spark, root), starts).write.parquet(f"{base}/outcomes")
+    outcomes = spark.read.parquet(f"{base}/outcomes")
+    lost = outcomes.where(F.col("outcome") == "lost").select("partition", "offset")
+    replay = msg.one_per_position(messages.join(lost, ["partition", "offset"], "left_semi"))
+    replay.select(*messages.columns).write.parquet(f"{base}/lost")
+    return reconcile.delivery_counts(outcomes)
+
+
+def rekey_topic_by_sensor(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the topic keyed by sensor, with as many partitions as before, and returns it."""
+    out = fresh_folder(spark, "keyed-topic")
+    messages = _messages(spark, root)
+    partitions = messages.select(F.count_distinct("partition")).scalar()
+    rekey.rekey_by_sensor(messages, partitions).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def calibrate_to_reference_station(spark: SparkSession, root: str) -> DataFrame:
+    """Every sensor's hourly PM2.5, corrected by its least-squares line to the reference station.
+
+    The lines are written as a table: sensor_id, a, b, shared_hours.
+    """
+    base = fresh_folder(spark, "calibration")
+    calibration.hourly_pm25(msg.decode_readings(_messages(spark, root))).write.parquet(f"{base}/hourly")
+    hourly = spark.read.parquet(f"{base}/hourly")
+    calibration.fit_to_reference(hourly, REFERENCE_STATION).write.parquet(f"{base}/lines")
+    return calibration.calibrate(hourly, spark.read.parquet(f"{base}/lines"))
+
+
+def repair_row_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrites the cell table under one spelling of each sensor's key; no cell is merged away.
+
+    The changed keys are written as a table of their old and new spelling.
+    """
+    apply_required_conf(spark)
+    base = fresh_folder(spark, "repaired-keys")
+    cells = read_cells(spark, root).distinct().withColumnRenamed("row_key", "old_row_key")
+    columns = [c for c in CELL_SCHEMA.fieldNames() if c != "row_key"]
+    repaired = cells.select(repaired_keys(F.col("old_row_key")).alias("row_key"), "old_row_key", *columns)
+    repaired.write.parquet(f"{base}/cells")
+    written = spark.read.parquet(f"{base}/cells")
+    changed = written.where(F.col("row_key") != F.col("old_row_key")).select("old_row_key", "row_key").distinct()
+    changed.write.parquet(f"{base}/changed_keys")
+    return written
+
+
 # Reference SQL (DuckDB dialect) for the cells a keep-newest-three policy retains.
 COMPACT_CELL_VERSIONS_SQL = """
 SELECT row_key, family, qualifier, value, log_ts, "partition", "offset"
