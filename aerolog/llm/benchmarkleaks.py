@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.llm.flattext import SpanHasher, binary_column, byte_class, flat, lower_ascii, runs, slices
+from aerolog.llm.flattext import binary_column, flat, slices, term_finder
 from aerolog.llm.rows import ID, TEXT, TEXT_KEY, identified
 from aerolog.session import fresh_folder
 
@@ -35,18 +35,6 @@ MOST_TERMS = 4_000_000
 BLOCK_WINDOWS = 250_000
 
 
-def _term_finder():
-    """A function from a flat text to the hashes of its words, in lower case, and each text's first word."""
-    hasher = SpanHasher(translate=lower_ascii())
-    inside = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
-
-    def terms(data, offsets):
-        starts, ends = runs(inside[data], offsets)
-        return hasher.spans(hasher.prefix(data), starts, ends).view(np.int64), np.searchsorted(starts, offsets)
-
-    return terms
-
-
 def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", vocabulary: np.ndarray | None = None) -> DataFrame:
     """Writes and returns the index of all terms, or of those in the sorted ``vocabulary``.
 
@@ -58,7 +46,7 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
     kind = rows.schema[ID].dataType.simpleString()
 
     def index(batches):
-        terms = _term_finder()
+        terms = term_finder()
         for number, batch in enumerate(slices(batches, TEXT)):
             found, first = terms(*flat(batch.column(TEXT)))
             texts = len(first) - 1
@@ -97,7 +85,7 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
     rows = items.select(F.col(f"`{id_col}`").cast("string").alias(ID), F.col(f"`{text_col}`").alias(TEXT))
 
     def split(batches):
-        terms = _term_finder()
+        terms = term_finder()
         for batch in slices(batches, TEXT):
             found, first = terms(*flat(batch.column(TEXT)))
             yield pa.record_batch([batch.column(ID), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(found))], names=[ID, "all"])

@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+# Sums modulo 2**64 tell any two strings of this length apart unless they are
+# made to collide; from 1,024 bytes on, simple patterns of two pieces would.
+PIECE_BYTES = 256
 
 
 def slices(batches, column: str, max_bytes: int = SLICE_BYTES):
@@ -99,8 +102,10 @@ class SpanHasher:
     """64-bit hashes of any spans of a flat text, from one running sum over its bytes.
 
     Byte ``b`` at place ``i`` adds ``code[b] * m**i`` (modulo 2**64); a span's
-    sum, divided by ``m**start``, depends on its bytes alone. ``seed`` picks
-    another, independent function.
+    sum, divided by ``m**start``, depends on its bytes alone. A long span is
+    hashed by pieces of ``PIECE_BYTES``, whose hashes are mixed with their
+    place before they are added up. ``seed`` picks another, independent
+    function.
     """
 
     def __init__(self, seed: int = 0, translate: np.ndarray | None = None):
@@ -124,7 +129,34 @@ class SpanHasher:
 
     def spans(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One hash for each span; equal bytes give equal hashes."""
-        return mix((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        lengths = ends - starts
+        hashes = mix((sums[ends] - sums[starts]) * self.down[starts] + lengths.astype(np.uint64))
+        long = np.flatnonzero(lengths > PIECE_BYTES)
+        if len(long):
+            counts = -(-lengths[long] // PIECE_BYTES)
+            first = np.cumsum(counts) - counts
+            place = np.arange(counts.sum()) - np.repeat(first, counts)
+            low = np.repeat(starts[long], counts) + place * PIECE_BYTES
+            high = np.minimum(low + PIECE_BYTES, np.repeat(ends[long], counts))
+            pieces = mix((sums[high] - sums[low]) * self.down[low])
+            pieces = mix(pieces + place.astype(np.uint64) * np.uint64(self.multiplier))
+            hashes[long] = mix(np.add.reduceat(pieces, first) + lengths[long].astype(np.uint64))
+        return hashes
+
+
+def term_finder():
+    """A function from a flat text to the hashes of its words and each text's first word.
+
+    A word is a run of ASCII letters, digits and characters beyond ASCII; A-Z count as a-z.
+    """
+    hasher = SpanHasher(translate=lower_ascii())
+    inside = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+
+    def terms(data, offsets):
+        starts, ends = runs(inside[data], offsets)
+        return hasher.spans(hasher.prefix(data), starts, ends).view(np.int64), np.searchsorted(starts, offsets)
+
+    return terms
 
 
 def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
