@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm import benchmarkleaks, bytebpe, compressquality, language, linededup, nearduplicates, qualityrules, repeatedpassages, tokenfiles, warc
+from aerolog.llm import benchmarkleaks, bytebpe, compressquality, language, lexicalsearch, linededup, nearduplicates, qualityrules, repeatedpassages, tokenfiles, warc
 from aerolog.llm.rows import tokenizer_file
 from aerolog.session import fresh_folder
 from aerolog.sources.tables import read_table
@@ -134,3 +134,11 @@ def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     kept = repeatedpassages.drop_repeated(docs, length=200)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, by the rarity of the words they share."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    index = lexicalsearch.build_index(docs, fresh_folder(spark, "search-index"))
+    found = lexicalsearch.search(index, read_table(spark, root, "benchmark"), most=50)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
