@@ -82,3 +82,12 @@ def test_empty_tables(spark):
     assert nearduplicates.near_duplicates(empty).count() == 0
     assert repeatedpassages.drop_repeated(empty).count() == 0
     assert linededup.drop_common_lines(empty).count() == 0
+
+
+def test_long_lines_made_to_collide_in_plain_sums_stay_apart(spark):
+    a, b = "ab"
+    while len(a) < 1024:  # made for the test: each is appended to the other
+        a, b = a + b, b + a
+    docs = spark.createDataFrame([(i, a if i % 2 else b) for i in range(10)], "doc_id long, text string")
+    assert linededup.drop_common_lines(docs, min_docs=10).where("n_dropped > 0").count() == 0
+    assert linededup.drop_common_lines(docs, min_docs=5).where("n_dropped = 1").count() == 10
