@@ -28,7 +28,8 @@ def repaired_key(key: str | None) -> str | None:
     """
     if key is None:
         return None
-    text = unicodedata.normalize("NFC", key).strip(WHITE_SPACE).lower()
+    # A capital sigma has two small forms, by its place in the word; one is kept.
+    text = unicodedata.normalize("NFC", key).strip(WHITE_SPACE).lower().replace("\u03c2", "\u03c3")
     text = "".join(str(unicodedata.decimal(c)) if c.isdecimal() else c for c in text)
     return unicodedata.normalize("NFC", text)
 

@@ -109,7 +109,11 @@ def decode_valid(messages: DataFrame) -> DataFrame:
     Copies of a position (whole repeated rows) are not removed here; see
     ``decode_readings``.
     """
-    parsed = parse_messages(messages, [*POSITION_COLUMNS, "reason", *field_columns()])
+    return decoded_readings(parse_messages(messages, [*POSITION_COLUMNS, "reason", *field_columns()]))
+
+
+def decoded_readings(parsed: DataFrame) -> DataFrame:
+    """Typed readings of the valid rows of a ``parse_messages`` frame."""
     typed = parsed.where(F.col("reason").isNull()).select(*decoded_columns(), *POSITION_COLUMNS)
     return typed.withColumn("event_time", iso_wall_clock(F.col("timestamp"))).select(
         *DECODED_COLUMNS

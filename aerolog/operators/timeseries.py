@@ -131,52 +131,42 @@ def pm25_aqi_daily(readings: DataFrame) -> DataFrame:
     )
 
 
-def rolling_24h_pm25(readings: DataFrame, chunk_us: int = ordered.HOUR_US) -> DataFrame:
+def rolling_24h_pm25(readings: DataFrame) -> DataFrame:
     """At each timed reading: mean and count of the sensor's PM2.5 over (t - 24 h, t].
 
-    Prefix sums per sensor in event-time order give the totals up to t; a
-    query row placed at t - 24 h in the same ordered scan picks up the totals
-    up to the window's start, and the difference is the window. The scan runs
-    per (sensor, hour chunk), so no task holds a whole sensor or day.
+    The window is the reading's own hour up to t, the 23 hours before it as
+    whole sums, and what the hour before those holds after t - 24 h. For the
+    last part every reading comes a second time, a day later. Nothing is
+    subtracted, so one huge value spoils no window but its own, and all scans
+    run per (sensor, hour).
     """
     timed = readings.where(F.col("event_time").isNotNull()).select(
-        "sensor_id",
-        "event_time",
-        "partition",
-        "offset",
-        wall_clock_micros(F.col("event_time")).alias("_t"),
-        F.col("pm25").alias("_v"),
-        F.when(F.col("pm25").isNotNull(), F.lit(1)).alias("_n"),
-    )
-    # Written once below spark.checkpoint.dir: the data rows and the window
-    # starts both come from it, so the input is decoded once.
-    timed = timed.checkpoint(eager=True)
-    data = timed.select(
-        "sensor_id", "event_time", "partition", "offset", "_t", F.lit(0).alias("_kind"), "_v", "_n"
-    )
-    starts = timed.select(
-        "sensor_id",
-        F.lit(None).cast("timestamp_ntz").alias("event_time"),
-        "partition",
-        "offset",
-        (F.col("_t") - ordered.DAY_US).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("double").alias("_v"),
-        F.lit(None).cast("int").alias("_n"),
-    )
-    both = data.unionByName(starts).withColumn("_chunk", F.floor(F.col("_t") / chunk_us).cast("long"))
-    totals = ordered.running_totals(both, ["sensor_id"], "_chunk", ["_t", "_kind"], ["_v", "_n"])
-    at_t = totals.where(F.col("_kind") == 0).select(
-        "sensor_id", "event_time", "partition", "offset", "_v_total", "_n_total"
+        "sensor_id", "event_time", "partition", "offset", wall_clock_micros(F.col("event_time")).alias("_t"), "pm25"
     )
-    before = totals.where(F.col("_kind") == 1).select(
-        "partition", "offset", F.col("_v_total").alias("_v_before"), F.col("_n_total").alias("_n_before")
+    copies = F.array(
+        F.struct(F.lit(0).alias("days"), F.col("pm25").alias("new"), F.lit(None).cast("double").alias("old")),
+        F.struct(F.lit(1).alias("days"), F.lit(None).cast("double").alias("new"), F.col("pm25").alias("old")),
     )
-    window = at_t.join(before, ["partition", "offset"])
-    n24 = (F.col("_n_total") - F.col("_n_before")).cast("long")
-    mean24 = F.when(n24 > 0, (F.col("_v_total") - F.col("_v_before")) / n24)
-    return window.select(
-        "sensor_id", "event_time", "partition", "offset", mean24.alias("mean24"), n24.alias("n24")
+    both = timed.select("sensor_id", "event_time", "partition", "offset", "_t", F.inline(copies))
+    both = both.withColumn("_t", F.col("_t") + F.col("days") * ordered.DAY_US)
+    both = both.withColumn("_hour", F.floor(F.col("_t") / ordered.HOUR_US)).repartition("sensor_id", "_hour")
+    hour = Window.partitionBy("sensor_id", "_hour")
+    up_to_now = hour.orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    still_inside = hour.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -1)
+    rows = both.select(
+        "*",
+        *(agg("new").over(up_to_now).alias(f"_new_{name}") for name, agg in (("sum", F.sum), ("count", F.count))),
+        *(agg("old").over(still_inside).alias(f"_old_{name}") for name, agg in (("sum", F.sum), ("count", F.count))),
+    ).where("days = 0")
+    hours = both.groupBy("sensor_id", "_hour").agg(F.sum("new").alias("_sum"), F.count("new").alias("_count"))
+    before = Window.partitionBy("sensor_id").orderBy("_hour").rangeBetween(-23, -1)
+    hours = hours.select("sensor_id", "_hour", F.sum("_sum").over(before).alias("_mid_sum"), F.sum("_count").over(before).alias("_mid_count"))
+    parts = ("new", "mid", "old")
+    joined = rows.join(hours, ["sensor_id", "_hour"])
+    total = sum(F.coalesce(f"_{part}_sum", F.lit(0.0)) for part in parts)
+    n24 = sum(F.coalesce(f"_{part}_count", F.lit(0)) for part in parts)
+    return joined.select(
+        "sensor_id", "event_time", "partition", "offset", F.when(n24 > 0, total / n24).alias("mean24"), n24.cast("long").alias("n24")
     )
 
 

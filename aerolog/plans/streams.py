@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQueryException
 from aerolog.operators.messages import one_per_position
 from aerolog.schemas import CELL_SCHEMA, MESSAGE_SCHEMA
 from aerolog.session import apply_required_conf, fresh_folder, parallelism
-from aerolog.sources import topics, versioned
+from aerolog.sources import topics
 from aerolog.streaming import ingest, state
 
 
@@ -52,8 +52,9 @@ def ingest_strict_stop(spark: SparkSession, root: str) -> DataFrame:
     query = ingest.start_strict_ingest(_stream(spark, root), f"{base}/cells", f"{base}/checkpoint")
     try:
         query.awaitTermination()
-    except StreamingQueryException:
-        pass
+    except StreamingQueryException as stop:
+        if ingest.InvalidMessageError.__name__ not in str(stop):
+            raise
     return spark.read.parquet(f"{base}/cells").select(*CELL_SCHEMA.fieldNames())
 
 
@@ -68,7 +69,7 @@ def latest_readings_stream(spark: SparkSession, root: str) -> DataFrame:
 def upsert_latest_readings(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_folder(spark, "upsert")
     state.start_upsert_latest(_stream(spark, root), f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    return versioned.read_current(spark, f"{base}/table")
+    return state.read_upserted(spark, f"{base}/table")
 
 
 def pm25_alerts_stream(spark: SparkSession, root: str) -> DataFrame:

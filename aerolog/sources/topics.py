@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.functions import jsonfields as J
+from aerolog.functions.jsontext import keys_once
 from aerolog.operators.messages import fence, one_per_position
 from aerolog.schemas import MESSAGE_SCHEMA, TOPIC
 
@@ -116,29 +117,16 @@ def replay_topic(messages: DataFrame) -> DataFrame:
 
     ``payload`` is null when the value is null, not UTF-8, or not exactly one
     JSON document; any document counts, objects or not. The document's own
-    text is the payload, so key order and number spelling are kept; when a
-    top-level key repeats, the object is rebuilt with each key at its first
-    place holding its last value. No position is saved.
+    text is the payload, so key order and number spelling are kept; where an
+    object repeats a key, at any depth, the key keeps its first place and its
+    last value. No position is saved.
     """
     text = J.message_text(F.col("value"))
     staged = messages.select("partition", "offset", "log_ts", text.alias("_text"))
     staged = staged.withColumn("_elems", J.document_array(F.col("_text")))
-    staged = fence(staged.withColumn("_doc", J.single_document(F.col("_text"), F.col("_elems"))))
-    keys = F.json_object_keys(F.col("_text"))
-    repeated = F.size(keys) > F.size(F.array_distinct(keys))
-    entries = F.map_entries(F.from_json(F.col("_text"), "map<string,variant>"))
-    names = F.array_distinct(keys)
-    last_values = F.transform(
-        names, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"]
-    )
-    rebuilt = F.to_json(F.map_from_arrays(names, last_values))
-    payload = (
-        F.when(F.col("_doc").isNull(), F.lit(None))
-        .when(J.is_object_text(F.col("_text")) & repeated, rebuilt)
-        .otherwise(F.btrim(F.col("_text"), F.lit(J.JSON_WHITESPACE)))
-    )
-    replayed = staged.select("partition", "offset", "log_ts", payload.alias("payload"))
-    return one_per_position(replayed)
+    single = F.when(J.single_document(F.col("_text"), F.col("_elems")).isNotNull(), F.btrim("_text", F.lit(J.JSON_WHITESPACE)))
+    staged = one_per_position(fence(staged.select("partition", "offset", "log_ts", single.alias("_text"))))
+    return staged.select("partition", "offset", "log_ts", keys_once(F.col("_text")).alias("payload"))
 
 
 def publish_messages(messages: DataFrame, folder: str) -> None:

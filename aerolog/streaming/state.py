@@ -3,9 +3,10 @@
 * ``start_latest_readings`` keeps one state entry per sensor in Spark's
   state store (no watermark: a late message still wins if it arrived last)
   and emits the sensors updated in each micro-batch to a change log.
-* ``start_upsert_latest`` keeps a keyed table instead: each micro-batch's
-  latest readings are merged into the previous version of the table and the
-  result written as the next version (see ``aerolog.sources.versioned``).
+* ``start_upsert_latest`` keeps a keyed table instead: each micro-batch adds its
+  sensors' latest readings to the table's changes, and every so many batches
+  these are folded into its next version (see ``aerolog.sources.versioned``).
+  Invalid messages are set aside with their reason.
 * ``start_pm25_alerts`` keeps running sums per (sensor, event hour), with no
   reading dropped as late, and logs every changed hour, so an hour's alert
   can be raised or withdrawn by a late reading.
@@ -13,6 +14,8 @@
   finalized once, two hours of event time after they close, and later
   readings for them are dropped.
 
+Sums and averages count a position once, however often the topic delivers it.
+
 Change logs are appended per micro-batch into ``batch_id=<n>`` folders. A
 batch replayed after a failure appends the same rows again under the same
 batch id, and readers fold the log into the current table by key, so a
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolog.operators.messages import decode_valid
+from aerolog.operators.messages import POSITION_COLUMNS, decode_valid, decoded_readings, field_columns, parse_messages
 from aerolog.operators.state import latest_by, latest_readings
 from aerolog.operators.timeseries import finite
 from aerolog.schemas import DECODED_COLUMNS, METRICS
@@ -60,46 +63,70 @@ def read_latest_readings(spark: SparkSession, changelog_path: str) -> DataFrame:
     return latest_readings(log.select(*DECODED_COLUMNS))
 
 
-def upsert_writer(table_root: str):
+def upsert_writer(table_root: str, fold_every: int = 50):
     """``foreachBatch`` function merging a micro-batch's latest readings into the keyed table.
 
-    Version ``batch_id + 1`` is built from the newest version below it, so a
-    replayed batch logs the same version again with the same rows.
+    Version ``n`` holds the batches before ``n``; later ones lie in the
+    changes. A replayed batch adds the same rows again, which changes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = latest_readings(decode_valid(batch))
-        version = batch_id + 1
-        below = versioned.current_version(spark, table_root, below=version)
-        previous = None
-        if below is not None:
-            previous = spark.read.parquet(versioned.version_path(spark, table_root, below))
-        merged = updates if previous is None else latest_readings(
-            previous.select(*DECODED_COLUMNS).unionByName(updates.select(*DECODED_COLUMNS))
-        )
-        versioned.write_version(merged, table_root, version)
+        parsed = parse_messages(batch, [*POSITION_COLUMNS, "value", "reason", *field_columns()]).persist()
+        try:
+            latest_readings(decoded_readings(parsed)).write.mode("append").parquet(f"{table_root}/changes/batch_id={batch_id}")
+            dead = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "log_ts", "value", "reason")
+            dead.write.mode("append").parquet(f"{table_root}/dead_letters/batch_id={batch_id}")
+        finally:
+            parsed.unpersist()
+        if (batch_id + 1) % fold_every == 0:
+            versioned.write_version(read_upserted(batch.sparkSession, table_root), table_root, batch_id + 1)
 
     return write
 
 
+def read_upserted(spark: SparkSession, table_root: str) -> DataFrame:
+    """The keyed table: its current version and the changes since."""
+    changes = spark.read.parquet(f"{table_root}/changes")
+    version = versioned.current_version(spark, table_root)
+    if version is None:
+        return latest_readings(changes)
+    folded = spark.read.parquet(versioned.version_path(spark, table_root, version))
+    changes = changes.where(F.col("batch_id") >= version)
+    return latest_readings(folded.select(*DECODED_COLUMNS).unionByName(changes.select(*DECODED_COLUMNS)))
+
+
+def read_upsert_dead_letters(spark: SparkSession, table_root: str) -> DataFrame:
+    """The invalid messages set aside, with their reason, one per position."""
+    return spark.read.parquet(f"{table_root}/dead_letters").drop("batch_id").dropDuplicates(["partition", "offset"])
+
+
 def start_upsert_latest(
-    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, fold_every: int = 50
 ) -> StreamingQuery:
     """Starts the query that upserts each micro-batch into the keyed table."""
     return (
-        stream.writeStream.foreachBatch(upsert_writer(table_root))
+        stream.writeStream.foreachBatch(upsert_writer(table_root, fold_every))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now))
         .start()
     )
 
 
+def once_per_position(stream: DataFrame, delay: str = "7 days") -> DataFrame:
+    """The stream without copies of a position it has delivered before, also across restarts.
+
+    Copies share their arrival time. The state remembers positions that arrived
+    within ``delay`` of the newest one; a topic partition may lag behind the
+    others by as much, what lags more is dropped.
+    """
+    return stream.withWatermark("log_ts", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+
+
 def start_pm25_alerts(
     stream: DataFrame, changelog_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Streams running PM2.5 sums per (sensor, event hour); every changed hour is logged."""
-    readings = decode_valid(stream).where(F.col("event_time").isNotNull())
+    readings = decode_valid(once_per_position(stream)).where(F.col("event_time").isNotNull())
     hourly = readings.groupBy(
         "sensor_id", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour")
     ).agg(F.sum(finite("pm25")).alias("pm25_sum"), F.count(finite("pm25")).alias("readings"))
@@ -136,6 +163,7 @@ def start_hourly_averages(
     readings = readings.withColumn("_event", F.col("event_time").cast("timestamp"))
     hourly = (
         readings.withWatermark("_event", delay)
+        .dropDuplicates(["partition", "offset", "_event"])
         .groupBy(F.window("_event", "1 hour").alias("w"), "sensor_id")
         .agg(F.count(F.lit(1)).alias("readings"), *[F.avg(finite(m)).alias(m) for m in METRICS])
         .select(

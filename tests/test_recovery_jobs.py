@@ -138,6 +138,7 @@ def test_repaired_key():
     spellings = ["Sensor_12", "sensor_12 ", "\u3000SENSOR_12\u2003\n", "sensor_\u0661\u0662", "sensor_\uff11\uff12"]
     assert {repaired_key(s) for s in spellings} == {"sensor_12"}
     assert repaired_key("Sensor_5_CAFE\u0301") == repaired_key("sensor_5_caf\u00e9") == "sensor_5_caf\u00e9"
+    assert repaired_key("\u03a3\u0391\u03a3") == repaired_key("\u03c3\u03b1\u03c3") == repaired_key("\u03c3\u03b1\u03c2")
     assert repaired_key("a  b") == "a  b"
     assert repaired_key(None) is None
     for code in range(sys.maxunicode + 1):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from aerolog.schemas import MESSAGE_SCHEMA
 from aerolog.sources import topics
 from aerolog.streaming import ingest
 from aerolog.streaming import state as stream_state
+from tests import reference as R
 from tests.compare import assert_rows
 from tests.conftest import data_dir
 
@@ -38,20 +40,47 @@ def test_stream_jobs_equal_batch_jobs(spark, scale):
     assert_rows(streams.subscribe_topic(spark, folder), positions, ["partition", "offset"])
 
 
-def test_alerts_match_batch_hourly_means(spark):
-    folder = data_dir(SMALL)
-    hourly = topic.hourly_sensor_averages(spark, folder)
-    readings = topic.decode_readings(spark, folder).where(F.col("event_time").isNotNull())
-    counts = readings.groupBy("sensor_id", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour")).agg(
-        F.count("pm25").alias("readings")
-    )
-    exp = (
-        hourly.drop("readings").withColumnRenamed("window_start", "hour")
-        .join(counts, ["sensor_id", "hour"])
-        .where(F.col("pm25") > 35)
-        .select("sensor_id", "hour", F.col("pm25").alias("mean_pm25"), "readings")
-    )
-    assert_rows(streams.pm25_alerts_stream(spark, folder), _rows(exp), ["sensor_id", "hour"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_alerts_count_each_position_once(spark, scale):
+    folder = data_dir(scale)
+    values = defaultdict(list)
+    for r in R.readings(folder):
+        if r["event_time"] and R.finite(r["pm25"]):
+            values[(r["sensor_id"], r["event_time"].replace(minute=0, second=0, microsecond=0))].append(r["pm25"])
+    exp = [{"sensor_id": s, "hour": h, "mean_pm25": sum(v) / len(v), "readings": len(v)} for (s, h), v in values.items()]
+    exp = [r for r in exp if r["mean_pm25"] > 35]
+    assert_rows(streams.pm25_alerts_stream(spark, folder), exp, ["sensor_id", "hour"])
+
+
+def _messages(spark, readings):
+    """Messages made up for the test: (offset, second of arrival, sensor, pm25)."""
+    text = '{{"sensor_id": "{}", "timestamp": "2024-01-01T10:00:00", "temperature": 1, "humidity": 1, "pm25": {}, "co2": 1, "nox": 1}}'
+    t0 = dt.datetime(2024, 1, 1, 10)
+    rows = [("t", 0, o, t0 + dt.timedelta(seconds=s), text.format(k, v).encode() if k else b"{") for o, s, k, v in readings]
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+
+def test_copies_count_once_across_a_restart(spark, scratch):
+    topic_dir = f"{scratch}/topic"
+    for part in ([(0, 0, "a", 40), (1, 1, "a", 60), (0, 0, "a", 40)], [(1, 1, "a", 60), (2, 2, "a", 50)]):
+        topics.publish_messages(_messages(spark, part), topic_dir)
+        stream = topics.subscribe_topic_folder(spark, topic_dir)
+        stream_state.start_pm25_alerts(stream, f"{scratch}/log", f"{scratch}/ck").awaitTermination()
+    alert = stream_state.read_pm25_alerts(spark, f"{scratch}/log").first()
+    assert (alert["mean_pm25"], alert["readings"]) == (50, 3)
+
+
+def test_upserts_fold_changes_and_set_invalid_messages_aside(spark, scratch):
+    topic_dir, table = f"{scratch}/topic", f"{scratch}/table"
+    for k in range(5):
+        part = [(3 * k, 3 * k, "a", k), (3 * k + 1, 3 * k + 1, f"s{k}", k), (3 * k + 2, 0, None, None)]
+        topics.publish_messages(_messages(spark, part), topic_dir)
+        stream = topics.subscribe_topic_folder(spark, topic_dir)
+        stream_state.start_upsert_latest(stream, table, f"{scratch}/ck", fold_every=2).awaitTermination()
+        got = {r["sensor_id"]: r["pm25"] for r in stream_state.read_upserted(spark, table).collect()}
+        assert got == {"a": k} | {f"s{i}": i for i in range(k + 1)}
+    dead = stream_state.read_upsert_dead_letters(spark, table).collect()
+    assert {(r["offset"], r["value"], r["reason"]) for r in dead} == {(3 * k + 2, b"{", "malformed_json") for k in range(5)}
 
 
 def test_watermarked_hourly_windows_are_final_and_consistent(spark):

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from aerolog.operators import timeseries
 from aerolog.plans import jobs, topic
 from tests import reference as R
 from tests.compare import assert_rows
@@ -293,6 +294,16 @@ def test_exceedances_streaks_and_index(spark, case):
     assert_rows(topic.pm25_aqi_daily(spark, folder), exp, ["sensor_id", "day"])
 
 
+def test_rolling_24h_forgets_a_huge_value(spark):
+    hours = [(0, 5.0), (1, 1e17), (23, None), (24, 7.0), (25, 10.0), (25.5, 20.0), (60, None)]
+    t0 = dt.datetime(2024, 1, 1, 6)
+    rows = [("a", t0 + dt.timedelta(hours=h), 0, i, v) for i, (h, v) in enumerate(hours)]
+    readings = spark.createDataFrame(rows, "sensor_id string, event_time timestamp_ntz, partition int, offset long, pm25 double")
+    got = {r["offset"]: (r["mean24"], r["n24"]) for r in timeseries.rolling_24h_pm25(readings).collect()}
+    assert got == {0: (5.0, 1), 1: (5e16, 2), 2: (5e16, 2), 3: (5e16, 2), 4: (8.5, 2), 5: (37 / 3, 3), 6: (None, 0)}
+
+
+
 def test_rolling_24h(spark, case):
     folder, recs = case
     exp = []
