@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.functions.rowkeys import repaired_keys
-from aerolog.operators import backfill, calibration, messages as msg, offsets, reconcile, rekey, state
+from aerolog.operators import archive, backfill, calibration, changes, drift, hourly, lookalikes, messages as msg, offsets, reconcile, rekey, state
 from aerolog.schemas import CELL_SCHEMA, TOPIC
 from aerolog.session import apply_required_conf, fresh_folder
 from aerolog.sources import generate, topics, versioned
@@ -229,6 +229,59 @@ def repair_row_keys(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
+def archive_topic_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all parsed messages to an archive, and the fields that the ingest drops as cells, which it returns."""
+    base = fresh_folder(spark, "topic-archive")
+    archive.parsed_messages(_messages(spark, root)).write.parquet(f"{base}/messages")
+    archive.extra_cells(spark.read.parquet(f"{base}/messages")).write.mode("append").parquet(f"{base}/cells")
+    return spark.read.parquet(f"{base}/cells").select(*CELL_SCHEMA.fieldNames())
+
+
+def hourly_history_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the fleet's cleaned hourly history from all three stores, and with their reasons what was left out."""
+    base = fresh_folder(spark, "hourly-history")
+    hourly.repaired_readings(unified_reading_history(spark, root)).write.parquet(f"{base}/readings")
+    readings = spark.read.parquet(f"{base}/readings")
+    hourly.left_out(readings).write.parquet(f"{base}/left_out")
+    hourly.hourly_history(readings).write.parquet(f"{base}/hours")
+    return spark.read.parquet(f"{base}/hours")
+
+
+def table_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Writes what each message changed in the stored table: the old value of every cell and the new one."""
+    out = fresh_folder(spark, "change-feed")
+    changes.table_changes(_messages(spark, root), read_cells(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def restore_topic_from_table(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the topic back to the first stored write, with lost messages made anew from their cells.
+
+    Stored writes that make up no whole message are written with the reason.
+    """
+    base = fresh_folder(spark, "restored-topic")
+    changes.stored_writes(read_cells(spark, root)).write.parquet(f"{base}/writes")
+    writes = spark.read.parquet(f"{base}/writes")
+    changes.rebuilt_topic(_messages(spark, root), writes).write.parquet(f"{base}/topic")
+    writes.where("problem IS NOT NULL").write.parquet(f"{base}/not_restored")
+    return spark.read.parquet(f"{base}/topic")
+
+
+def pm25_drift_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When each sensor's PM2.5 drifted up or down from its usual level."""
+    return drift.pm25_drift_episodes(msg.decode_readings(_messages(spark, root)))
+
+
+def closest_companion_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """For each sensor the one whose daily PM2.5 rises and falls most alike."""
+    return lookalikes.companions(msg.decode_readings(_messages(spark, root)))
+
+
+def confusable_sensor_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor ids one typing error apart, with how often and on how many common days they speak."""
+    return lookalikes.confusable_ids(msg.decode_readings(_messages(spark, root)))
+
+
 # Reference SQL (DuckDB dialect) for the cells a keep-newest-three policy retains.
 COMPACT_CELL_VERSIONS_SQL = """
 SELECT row_key, family, qualifier, value, log_ts, "partition", "offset"

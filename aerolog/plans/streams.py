@@ -15,7 +15,8 @@ from aerolog.operators.messages import one_per_position
 from aerolog.schemas import CELL_SCHEMA, MESSAGE_SCHEMA
 from aerolog.session import apply_required_conf, fresh_folder, parallelism
 from aerolog.sources import topics
-from aerolog.streaming import ingest, state
+from aerolog.sources.tables import read_group_offsets, table_path
+from aerolog.streaming import groups, ingest, state
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +83,13 @@ def hourly_averages_watermarked_stream(spark: SparkSession, root: str) -> DataFr
     base = fresh_folder(spark, "hourly")
     state.start_hourly_averages(_stream(spark, root), f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out")
+
+
+def subscribe_consumer_groups(spark: SparkSession, root: str) -> DataFrame:
+    """What every consumer group reads of the topic from its committed positions, which then move on."""
+    apply_required_conf(spark)
+    base = fresh_folder(spark, "groups")
+    commits = read_group_offsets(spark, root)
+    commits.write.parquet(f"{base}/commits")
+    groups.serve_groups(spark, table_path(root, "messages"), f"{base}/commits", base)
+    return groups.read_delivered(spark, base)
