@@ -15,7 +15,7 @@ from aerolog.operators import archive, backfill, calibration, changes, drift, ho
 from aerolog.schemas import CELL_SCHEMA, TOPIC
 from aerolog.session import apply_required_conf, fresh_folder
 from aerolog.sources import generate, topics, versioned
-from aerolog.sources.tables import read_cells, read_group_offsets, read_messages, read_readings
+from aerolog.sources.tables import lay_out_cells, read_cells, read_group_offsets, read_messages, read_readings
 from aerolog.streaming.ingest import cells_from_parsed
 
 INGEST_GROUP = "cell-ingest"
@@ -247,6 +247,15 @@ def hourly_history_dataset(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/hours")
 
 
+def lay_out_cell_table(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the cell table bucketed by row key and qualifier; returns its current cells, found without a shuffle."""
+    apply_required_conf(spark)
+    folder = fresh_folder(spark, "cells")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = lay_out_cells(read_cells(spark, root), folder.rpartition("/")[2].replace("-", "_"), folder, buckets)
+    return state.current_cells(table)
+
+
 def table_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Writes what each message changed in the stored table: the old value of every cell and the new one."""
     out = fresh_folder(spark, "change-feed")

@@ -43,6 +43,18 @@ def read_cells(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "cells").select(*CELL_SCHEMA.fieldNames()))
 
 
+def lay_out_cells(cells: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Writes the cells as catalog table ``table`` at ``path``, all versions of a cell in one bucket and in order.
+
+    Queries by row key and qualifier then need no shuffle. A busy row key is
+    spread over as many buckets as it has qualifiers.
+    """
+    key = ["row_key", "qualifier"]
+    laid_out = cells.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy("row_key", "qualifier", "log_ts")
+    laid_out.option("path", path).saveAsTable(table)
+    return cells.sparkSession.table(table)
+
+
 def read_readings(spark: SparkSession, root: str) -> DataFrame:
     """The typed backfill from the legacy gateway."""
     return read_table(spark, root, "readings").select(*READING_SCHEMA.fieldNames())

@@ -63,6 +63,12 @@ def read_latest_readings(spark: SparkSession, changelog_path: str) -> DataFrame:
     return latest_readings(log.select(*DECODED_COLUMNS))
 
 
+def read_latest_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current table as the state of ``start_latest_readings`` holds it, without its change log."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.sensor_id", "value.valueWithExtremumOrdering.*").select(*DECODED_COLUMNS)
+
+
 def upsert_writer(table_root: str, fold_every: int = 50):
     """``foreachBatch`` function merging a micro-batch's latest readings into the keyed table.
 

@@ -208,3 +208,14 @@ def test_subscribe_stops_and_resumes_mid_topic(spark, scratch):
     assert run(availableNow=True) == msgs.count()
     got = spark.read.parquet(f"{scratch}/out")
     assert got.dropDuplicates().count() == msgs.dropDuplicates().count()
+
+
+def test_current_readings_from_saved_state(spark, scratch):
+    topic_dir = f"{scratch}/topic"
+    for part in ([(0, 0, "a", 1), (1, 1, "b", 2)], [(2, 2, "a", 3)]):
+        topics.publish_messages(_messages(spark, part), topic_dir)
+        stream = topics.subscribe_topic_folder(spark, topic_dir)
+        stream_state.start_latest_readings(stream, f"{scratch}/log", f"{scratch}/ck").awaitTermination()
+    expected = _rows(S.latest_readings(M.decode_valid(topics.read_topic_folder(spark, topic_dir))))
+    assert len(expected) == 2
+    assert_rows(stream_state.read_latest_from_state(spark, f"{scratch}/ck"), expected, ["sensor_id"])

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from aerolog.plans import jobs, table
+from tests import reference as R
 from tests.compare import assert_rows
 from tests.conftest import data_dir
 
@@ -49,3 +50,15 @@ def test_job_matches_sql(spark, scale, job, sql, key):
     folder = data_dir(scale)
     expected = run_sql(duck(folder), sql)
     assert_rows(job(spark, folder), expected, key)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_laid_out_table_gives_current_cells_without_a_shuffle(spark, scale):
+    newest = {}
+    for c in R.rows(data_dir(scale), "cells"):
+        c["log_ts"] = R.utc_naive(c["log_ts"])
+        key = (c["row_key"], c["family"], c["qualifier"])
+        newest[key] = max(newest.get(key, c), c, key=R.seq)
+    current = jobs.lay_out_cell_table(spark, data_dir(scale))
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert_rows(current, list(newest.values()), ["row_key", "family", "qualifier"])
