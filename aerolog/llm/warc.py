@@ -183,5 +183,5 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    # Spread the ranges over tasks; there are few, and each stands for much work.
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    # A task for each range: there are few, and each stands for much work.
+    return ranges.repartitionByRange(max(1, ranges.count()), "path", "start").mapInArrow(read, RECORD)
