@@ -4,9 +4,8 @@ Two Zstandard dictionaries are built, from documents labelled good and bad. A
 text that resembles the good ones is packed smaller with the good dictionary;
 the difference of the two packed sizes, divided by the text's size, is turned
 into a probability by a logistic curve fitted on labelled documents that the
-dictionaries have not seen. The curve also takes in how well the text packs at
-all, since rarer languages pack worse, and how short it is, since a few words
-say little either way.
+dictionaries have not seen. The size is taken ``SHORT`` bytes larger, since a few
+words say little either way.
 
 Defined cases: null and empty texts get the score of a text of no bytes. If
 one class has no labelled documents every score is the share of good ones, or
@@ -32,7 +31,7 @@ DICTIONARY_BYTES = 262_144
 LEVEL = 9
 # Every so many-th labelled document fits the curve, the others the dictionaries.
 CURVE_EVERY = 4
-# Bytes at which a text counts as half short.
+# Bytes added to a text's size, so that the difference of short texts counts less.
 SHORT = 64
 
 
@@ -40,7 +39,7 @@ SHORT = 64
 class CompressionModel:
     good: bytes
     bad: bytes
-    weights: tuple[float, ...]  # of the size difference, the packed size, shortness, and alone
+    weights: tuple[float, ...]  # of the size difference, and alone
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -62,7 +61,7 @@ def _features(good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor, tex
     sizes = [(len(bad.compress(t)), len(good.compress(t)), len(t)) for t in texts]
     with_bad, with_good, plain = np.array(sizes, float).reshape(-1, 3).T
     room = plain + SHORT
-    return np.column_stack([100 * (with_bad - with_good) / room, 10 * with_good / room, SHORT / room, np.ones(len(texts))])
+    return np.column_stack([100 * (with_bad - with_good) / room, np.ones(len(texts))])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -89,7 +88,7 @@ def fit(sample: pa.Table, odds: float | None = None) -> CompressionModel:
     sides = [[t for t, label, c in zip(texts, labels, curve) if label == side and not c] for side in (1, 0)]
     if not all(sides):
         share = labels.mean() if len(labels) else 0.5
-        return CompressionModel(b"", b"", (0.0, 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3)))))
+        return CompressionModel(b"", b"", (0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3)))))
     good, bad = map(_dictionary, sides)
     x = _features(_compressor(good), _compressor(bad), [t for t, c in zip(texts, curve) if c])
     weights = _logistic(x, labels[curve])
