@@ -15,20 +15,21 @@ one document repeats counts once for it; repeated rows count as documents.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerolog.llm.flattext import SpanHasher, byte_class, flat, line_spans, lower_ascii, slices
 from aerolog.llm.rows import ID, TEXT, TEXT_KEY, attach, free_name, identified
 from aerolog.session import fresh_folder
 
 KEY = ["k1", "k2"]
+LOG = "written long, runs array<struct<level:int,path:string>>"
 
 
 def _line_keyer(min_chars: int):
@@ -85,14 +86,27 @@ def line_counts(docs: DataFrame, text_col: str = "text", min_chars: int = 1) ->
 
 @dataclass
 class LineRuns:
-    """Document counts of all lines seen so far, as sorted runs on levels below ``root``."""
+    """Document counts of all lines seen so far, as sorted runs on levels below ``root``.
+
+    A log beside the runs says which of them count, so any later session that
+    opens the same ``root`` goes on where the last one stopped.
+    """
 
     spark: SparkSession
     root: str
     min_docs: int = 10
     fanout: int = 4
-    runs: list[tuple[int, str]] = field(default_factory=list)
-    written: int = 0
+
+    def __post_init__(self):
+        self.runs: list[tuple[int, str]] = []
+        self.written = 0
+        try:
+            last = self.spark.read.schema(LOG).json(f"{self.root}/log").orderBy(F.desc("written")).first()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            self.runs, self.written = [tuple(run) for run in last["runs"]], last["written"]
 
     def add(self, counts: DataFrame) -> None:
         """Adds a batch's (k1, k2, docs), except lines that one run alone already shows to be common."""
@@ -101,10 +115,12 @@ class LineRuns:
             common = self._read(self.runs).where(F.col("docs") >= self.min_docs)
             batch = batch.join(common, KEY, "left_anti")
         self._write(batch, 0)
+        self._log()
         level = 0
         while len(full := [run for run in self.runs if run[0] == level]) >= self.fanout:
             self._write(self._read(full).groupBy(*KEY).agg(F.sum("docs").alias("docs")), level + 1)
             self.runs = [run for run in self.runs if run not in full]
+            self._log()
             level += 1
 
     def common(self) -> DataFrame:
@@ -116,11 +132,16 @@ class LineRuns:
         return self.spark.read.schema("k1 long, k2 long, docs long").parquet(*(path for _, path in runs))
 
     def _write(self, counts: DataFrame, level: int) -> None:
-        path = f"{self.root}/level={level}-run={self.written}"
+        # A name of its own: what a broken-off attempt has written is not read.
+        path = f"{self.root}/level={level}-run={self.written}-{uuid.uuid4().hex}"
         counts.sortWithinPartitions(*KEY).write.parquet(path)
         self.written += 1
         self.runs.append((level, path))
 
+    def _log(self) -> None:
+        """Notes the runs that count now."""
+        self.spark.createDataFrame([(self.written, self.runs)], LOG).coalesce(1).write.mode("append").json(f"{self.root}/log")
+
 
 def count_lines(docs: DataFrame, text_col: str = "text", min_docs: int = 10, min_chars: int = 1, batches: int = 5) -> LineRuns:
     """The runs over a whole table, added in ``batches`` parts after one scan of its texts."""
@@ -174,14 +195,7 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-@F.pandas_udf(T.StringType())
-def without_lines(texts: pd.Series, numbers: pd.Series) -> pd.Series:
-    """The texts without the lines of the given numbers (null: all lines stay)."""
-
-    def keep(text, gone):
-        if gone is None:
-            return text
-        gone = set(gone.tolist())
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-
-    return pd.Series([keep(*row) for row in zip(texts, numbers)], dtype=object)
+def without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines of the given numbers (null: all lines stay)."""
+    kept = F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains(numbers, i))
+    return F.when(numbers.isNull(), text).otherwise(F.array_join(kept, "\n"))
