@@ -28,15 +28,12 @@ from aerolog.llm.rows import ID, TEXT, TEXT_KEY, identified
 from aerolog.session import fresh_folder
 
 WINDOW = 10
-# A benchmark with up to this many different terms (32 MB) is sent to the tasks
-# that build the index, which then leave out all other terms.
-MOST_TERMS = 4_000_000
 # Windows searched in a segment by one task.
 BLOCK_WINDOWS = 250_000
 
 
-def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", vocabulary: np.ndarray | None = None) -> DataFrame:
-    """Writes and returns the index of all terms, or of those in the sorted ``vocabulary``.
+def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Writes and returns the index of all terms, in which any benchmark can be searched.
 
     A row with a ``term`` is a posting list: ``n`` places as 64-bit integers,
     the document's number in its segment above the word's number in the
@@ -52,10 +49,6 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
             texts = len(first) - 1
             doc = np.repeat(np.arange(texts), np.diff(first))
             places = (doc << 32) | (np.arange(len(found)) - first[doc])
-            if vocabulary is not None:
-                at = np.minimum(np.searchsorted(vocabulary, found), max(len(vocabulary) - 1, 0))
-                wanted = vocabulary[at] == found if len(vocabulary) else np.zeros(len(found), bool)
-                found, places = found[wanted], places[wanted]
             order = np.argsort(found, kind="stable")
             found, places = found[order], places[order]
             new = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, np.int64)
@@ -76,7 +69,7 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
 
     built = rows.mapInArrow(index, f"slice long, term long, n long, places binary, doc long, {ID} {kind}, {TEXT_KEY} long")
     segment = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("slice")
-    built.select(segment.alias("segment"), "term", "n", "places", "doc", ID, TEXT_KEY).write.parquet(folder)
+    built.select(segment.alias("segment"), "term", "n", "places", "doc", ID, TEXT_KEY).write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -93,12 +86,7 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
     words = rows.mapInArrow(split, f"{ID} string, all array<long>").where(F.size("all") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("all") - size + 1, F.lit(1))))
     windows = words.select(ID, "all", starts.alias("start")).select(ID, F.slice("all", F.col("start"), size).alias("terms"))
-    return windows.groupBy("terms").agg(F.collect_set(ID).alias("items"))
-
-
-def _vocabulary(windows: DataFrame) -> np.ndarray | None:
-    terms = windows.select(F.explode("terms").alias("term")).distinct().limit(MOST_TERMS + 1).toArrow()
-    return None if terms.num_rows > MOST_TERMS else np.sort(terms.column("term").to_numpy())
+    return windows.groupBy("terms").agg(F.sort_array(F.collect_set(ID)).alias("items"))
 
 
 def _occurrences(lists: dict[int, np.ndarray], terms: list[int], rarest: int, slop: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,24 +104,43 @@ def _occurrences(lists: dict[int, np.ndarray], terms: list[int], rarest: int, sl
         low, high = np.minimum(low[good], found), np.maximum(high[good], found)
         if not len(starts):
             break
-    return low, high
+    return _in_order(lists, terms, rarest, slop, starts) if slop else (low, high)
+
+
+def _in_order(lists: dict[int, np.ndarray], terms: list[int], rarest: int, slop: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the candidate starts, those whose terms have places of their own, one after the other."""
+    last = starts - slop - 1
+    first = None
+    for k, term in enumerate(terms):
+        if k == rarest:
+            found, good = starts + k, starts + k > last
+        else:
+            # The earliest place leaves most room for the terms that follow.
+            at = np.searchsorted(lists[term], np.maximum(starts + k - slop, last + 1))
+            found = lists[term][np.minimum(at, len(lists[term]) - 1)]
+            good = (at < len(lists[term])) & (found <= starts + k + slop)
+        starts, last = starts[good], found[good]
+        first = last if first is None else first[good]
+    return first, last
 
 
 def find_windows(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
-    """(segment, doc, item, start, end): runs of words that occurrences of an item's windows cover.
+    """(segment, doc, items, start, end): runs of words that windows of the same items cover.
 
     Each segment's lists meet the windows whose rarest term it has; a large
     set of windows is dealt out in blocks.
     """
     postings = index.where("term IS NOT NULL").select("segment", "term", "n", "places")
     frequency = postings.groupBy("term").agg(F.sum("n").alias("n"))
-    offsets = windows.select("terms", "items", F.posexplode("terms").alias("k", "term")).join(frequency, "term")
+    # Segments get the number of a window's items, not their ids.
+    owner = F.xxhash64("items").alias("owner")
+    offsets = windows.select("terms", owner, F.posexplode("terms").alias("k", "term")).join(frequency, "term")
     # A window with a term that no document has cannot occur.
-    known = offsets.groupBy("terms").agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("n", "k", "term")).alias("rarest"), F.any_value("items").alias("items"))
+    known = offsets.groupBy("terms").agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("n", "k", "term")).alias("rarest"), F.any_value("owner").alias("owner"))
     known = known.where(F.col("found") == F.size("terms"))
     spark = windows.sparkSession
     folder = fresh_folder(spark, "windows")
-    known.select("terms", "items", F.col("rarest.k").alias("k"), F.col("rarest.term").alias("term")).write.parquet(folder)
+    known.select("terms", "owner", F.col("rarest.k").alias("k"), F.col("rarest.term").alias("term")).write.parquet(folder)
     known = spark.read.parquet(folder)
     blocks = 1 + known.count() // BLOCK_WINDOWS
     block = F.pmod(F.hash("terms"), F.lit(blocks))
@@ -141,30 +148,31 @@ def find_windows(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataFra
     needed = known.select(F.explode("terms").alias("term"), block.alias("block")).distinct()
     lists = postings.select("segment", "term", "places").join(needed, "term")
     wanted = known.join(postings.select("segment", "term"), "term")
-    wanted = wanted.select(F.col("segment").alias("segment"), block.alias("block"), "terms", "items", "k")
+    wanted = wanted.select(F.col("segment").alias("segment"), block.alias("block"), "terms", "owner", "k")
 
     def search(lists: pa.Table, windows: pa.Table) -> pa.Table:
         places = {term: np.frombuffer(raw, np.int64) for term, raw in zip(lists["term"].to_pylist(), lists["places"].to_pylist())}
-        found: dict[str | None, list] = {}
-        for terms, items, k in zip(windows["terms"].to_pylist(), windows["items"].to_pylist(), windows["k"].to_pylist()):
+        found: dict[int, list] = {}
+        for terms, owner, k in zip(windows["terms"].to_pylist(), windows["owner"].to_pylist(), windows["k"].to_pylist()):
             if all(term in places for term in terms):
                 low, high = _occurrences(places, terms, k, slop)
                 if len(low):
-                    for item in items or [None]:
-                        found.setdefault(item, []).append((low, high + 1))
-        names, starts, ends = [], [], []
-        for item, parts in found.items():
+                    found.setdefault(owner, []).append((low, high + 1))
+        owners, starts, ends = [], [], []
+        for owner, parts in found.items():
             low, high = _joined(*map(np.concatenate, zip(*parts)))
-            names += [item] * len(low)
+            owners += [owner] * len(low)
             starts.append(low)
             ends.append(high)
         low = np.concatenate(starts) if starts else np.zeros(0, np.int64)
         high = np.concatenate(ends) if ends else low
         segment = lists["segment"][0].as_py() if len(lists) else 0
-        return pa.table({"segment": pa.array([segment] * len(low), pa.int64()), "doc": low >> 32, "item": pa.array(names, pa.string()), "start": low & 0xFFFFFFFF, "end": high & 0xFFFFFFFF})
+        return pa.table({"segment": pa.array([segment] * len(low), pa.int64()), "doc": low >> 32, "owner": pa.array(owners, pa.int64()), "start": low & 0xFFFFFFFF, "end": high & 0xFFFFFFFF})
 
     both = ["segment", "block"]
-    return lists.groupBy(*both).cogroup(wanted.groupBy(*both)).applyInArrow(search, "segment long, doc long, item string, start long, end long")
+    found = lists.groupBy(*both).cogroup(wanted.groupBy(*both)).applyInArrow(search, "segment long, doc long, owner long, start long, end long")
+    owners = windows.select(owner, "items").dropDuplicates(["owner"])
+    return found.join(owners, "owner").select("segment", "doc", "items", "start", "end")
 
 
 def _joined(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,9 +191,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """
     windows = item_windows(items)
     folder = fresh_folder(docs.sparkSession, "postings")
-    index = build_index(docs, folder, id_col, text_col, _vocabulary(windows))
+    return search_index(build_index(docs, folder, id_col, text_col), windows, slop)
+
+
+def search_index(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
+    """What ``find_leaks`` returns, for windows of any benchmark and an index built before."""
     spans = F.sort_array(F.collect_list(F.struct("start", "end", "item")))
-    found = find_windows(index, windows, slop).groupBy("segment", "doc").agg(F.sort_array(F.collect_set("item")).alias("items"), spans.alias("spans"))
+    found = find_windows(index, windows, slop).select("segment", "doc", "start", "end", F.explode_outer("items").alias("item"))
+    found = found.groupBy("segment", "doc").agg(F.sort_array(F.collect_set("item")).alias("items"), spans.alias("spans"))
     documents = index.where("term IS NULL").select("segment", "doc", ID, TEXT_KEY, F.col("n").alias("n_words"))
     joined = documents.join(found, ["segment", "doc"], "left")
     return joined.select(
