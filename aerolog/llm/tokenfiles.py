@@ -18,11 +18,13 @@ stored one after the other; null ids come first.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,8 +39,14 @@ from aerolog.llm.sharedfiles import create, new_name, open_at
 FRAME_BYTES = 256 << 10
 # Parts of words that the tokenizer takes at once; it needs about 1 KB for each.
 PARTS_AT_ONCE = 5_000
-# All of ASCII's but the apostrophe, which can begin a token with letters.
-PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# A Latin letter, ASCII punctuation and a space or the end. The apostrophe can
+# begin a token with letters. The Turkish capital I with a dot is left out: its
+# dot is a mark of its own once it is small, which joins the punctuation.
+END_OF_WORD = "([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f])([!-&(-/:-@\\[-`{-~]+)( |$)"
+# Small letters of Latin script.
+LATIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u024f]+")
+# Tokens after which a task begins a new file.
+FILE_TOKENS = 1 << 28
 TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 # The table's footer: number of frames, a flag for checksums, magic number.
 FOOTER, ENTRY = "<IBI", "<III"
@@ -51,6 +59,7 @@ class TokenFileWriter:
     """Writes documents' ids to one file, in the order given."""
 
     def __init__(self, path: str):
+        self.path, self.tokens = path, 0
         self.out, self.compressor = create(path), zstandard.ZstdCompressor(level=3)
         self.frames: list[tuple[int, int, int]] = []
         self.waiting: list[bytes] = []
@@ -59,6 +68,7 @@ class TokenFileWriter:
 
     def add(self, key: int, ids: bytes) -> None:
         self.directory.append((key, len(self.frames), len(ids) // 4))
+        self.tokens += len(ids) // 4
         self.waiting.append(ids)
         self.size += len(ids)
         if self.size >= FRAME_BYTES:
@@ -119,22 +129,32 @@ class TokenFileReader:
 
 
 def word_encoder(tokenizer_json: str):
-    """Encodes words with a tokenizer that drops white space, so that a text's ids are its words' in a row."""
+    """Encodes parts of words with a tokenizer that drops white space, so that a text's ids are its parts' in a row."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    # A word of ASCII letters needs no splitting: normalized, it goes to the
-    # tokenizer's model directly, which takes a third of the time.
-    normalize, model = tokenizer.normalizer.normalize_str, tokenizer.model
-    if [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("word")] != ["word"]:
-        raise ValueError("the tokenizer splits or changes words of plain letters")
+    # A word of Latin letters needs no splitting: in small letters and spelt in
+    # the characters that stand for its bytes, it goes to the tokenizer's model
+    # directly, which takes a third of the time.
+    model, split = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
+    letters = [chr(c) for c in range(0x41, 0x250) if LATIN.fullmatch(chr(c).lower())]
+    if tokenizer.normalizer.normalize_str(" ".join(letters)) != " ".join(letters).lower() or len(split("".join(letters))) > 1:
+        raise ValueError("the tokenizer splits words of plain letters, or tells capitals from small letters")
+    spell = {ord(c): split(c)[0][0] for c in letters}
+
+    def spelt(word):
+        """The word in the characters that the model knows, or None if it is not of Latin letters only."""
+        if word.isascii():
+            return word
+        return word.translate(spell) if LATIN.fullmatch(word) else None
 
     def encode_some(parts):
-        simple = [part.isascii() and part.isalpha() for part in parts]
-        plain = iter(normalize(" ".join(compress(parts, simple))).split(" "))
-        others = iter(tokenizer.encode_batch_fast([part for part, s in zip(parts, simple) if not s], add_special_tokens=False))
-        return [[token.id for token in model.tokenize(next(plain))] if s else next(others).ids for s in simple]
+        letters = [part.isalpha() for part in parts]
+        small = map(spelt, " ".join(compress(parts, letters)).lower().split(" "))
+        words = [next(small) if letter else None for letter in letters]
+        others = iter(tokenizer.encode_batch_fast([part for part, word in zip(parts, words) if word is None], add_special_tokens=False))
+        return [next(others).ids if word is None else [token.id for token in model.tokenize(word)] for word in words]
 
     def encode_parts(parts):
         found, counts = [], []
@@ -144,13 +164,12 @@ def word_encoder(tokenizer_json: str):
             found.append(np.fromiter(chain.from_iterable(lists), np.uint32))
         return np.concatenate(found), np.array(counts, np.int64)
 
-    def parts(word):
-        """The word without the punctuation at its end, and the punctuation: no token spans the two."""
-        stem = word.rstrip(PUNCTUATION)
-        return (stem, word[len(stem) :]) if stem and len(stem) < len(word) and stem[-1].isalpha() else (word,)
+    return encode_parts
 
-    table = PieceTable(encode_parts)
-    return lambda words: table.ids_of(map(parts, words))
+
+def spaced_parts(texts: pa.Array) -> pa.Array:
+    """The texts with a space wherever no token can span: for newlines, and before punctuation that ends a word."""
+    return pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), END_OF_WORD, r"\1 \2\3")
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_token: int) -> DataFrame:
@@ -161,7 +180,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_token: int) -> Da
     def run(batches):
         table = PieceTable(word_encoder(tokenizer_json))
         for batch in slices(batches, TEXT):
-            ids, counts = table.ids_of((text or "").replace("\n", " ").split(" ") for text in batch.column(TEXT).to_pylist())
+            ids, counts = table.ids_of_words(spaced_parts(batch.column(TEXT)))
             ends = np.cumsum(counts)
             ids = np.insert(ids.astype("<u4"), ends, end_token)
             yield pa.record_batch([batch.column(ID), binary_column(ids, np.append(0, ends + np.arange(1, len(ends) + 1)) * 4)], names=[ID, "ids"])
@@ -172,38 +191,41 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_token: int) -> Da
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_token: int, id_col: str = "doc_id", text_col: str = "text", files: int | None = None
 ) -> DataFrame:
-    """Writes all documents' ids in id order and returns the manifest: path, part, documents, tokens, start, low, high.
+    """Writes all documents' ids in id order and returns the manifest: path, part, number, documents, tokens, start, low, high.
 
     ``files`` is the number of files, by default the number of shuffle
-    partitions. ``start`` is the number of tokens in the files before. The
+    partitions, and more where they would be too large. ``start`` is the number of tokens in the files before. The
     texts are put in order first and encoded on the way into the files, so
     they are encoded once.
     """
     spark = docs.sparkSession
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = identified(docs, id_col, text_col).withColumn(ID, F.col(ID).cast("long"))
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(files, ID, TEXT_KEY).sortWithinPartitions(ID, TEXT_KEY)
 
     def write(batches):
-        writer, path, keys, tokens = None, None, [], 0
+        writer, number = None, 0
+
+        def finished():
+            writer.close()
+            keys, tokens = [key for key, _, _ in writer.directory], sum(n for _, _, n in writer.directory)
+            row = {"path": writer.path, "number": number, "documents": len(keys), "tokens": tokens, "low": keys[0], "high": keys[-1]}
+            return pa.RecordBatch.from_pylist([row])
+
         for batch in batches:
             for key, ids in zip(batch.column(ID).to_pylist(), batch.column("ids").to_pylist()):
-                if writer is None:
-                    path = new_name(folder, ".tokens.zst")
-                    writer = TokenFileWriter(path)
-                key = NO_KEY if key is None else key
-                writer.add(key, ids)
-                keys = [keys[0] if keys else key, key]
-                tokens += len(ids) // 4
+                writer = writer or TokenFileWriter(new_name(folder, ".tokens.zst"))
+                writer.add(NO_KEY if key is None else key, ids)
+                if writer.tokens >= FILE_TOKENS:
+                    yield finished()
+                    writer, number = None, number + 1
         if writer:
-            writer.close()
-            count = len(writer.directory)
-            yield pa.record_batch([pa.array([path]), pa.array([count]), pa.array([tokens]), pa.array([keys[0]]), pa.array([keys[1]])], names=["path", "documents", "tokens", "low", "high"])
+            yield finished()
 
-    written = encode_documents(ordered, tokenizer_file, end_token).mapInArrow(write, "path string, documents long, tokens long, low long, high long")
+    written = encode_documents(ordered, tokenizer_file, end_token).mapInArrow(write, "path string, number long, documents long, tokens long, low long, high long")
     written.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/written")
     # One row for each file: the running sum is over the files, not the documents.
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     manifest = spark.read.parquet(f"{folder}/written").withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
     manifest.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
