@@ -61,8 +61,9 @@ def test_common_lines_match_counting_documents(spark):
 
 
 def test_line_runs_merge_levels_and_keep_counts(spark, scratch):
-    runs = linededup.LineRuns(spark, f"file://{scratch}/runs", min_docs=5, fanout=2)
     for k in range(7):
+        # Opened anew for each batch, as later sessions do.
+        runs = linededup.LineRuns(spark, f"file://{scratch}/runs", min_docs=5, fanout=2)
         runs.add(spark.createDataFrame([(1, 1, 1), (2, k, 4), (3, 3, 5)], "k1 long, k2 long, docs long"))
     assert sorted(level for level, _ in runs.runs) == [0, 1, 2]
     assert {tuple(r) for r in runs.common().collect()} == {(1, 1), (3, 3)}

@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aerolog.llm import benchmarkleaks, bytebpe, compressquality, language, qualityrules, tokenfiles
+from aerolog.llm import benchmarkleaks, bytebpe, compressquality, language, learning, qualityrules, tokenfiles
 from aerolog.llm.rows import tokenizer_file
 from tests.llm import corpora
 
@@ -26,8 +26,10 @@ def test_byte_tokens_equal_the_public_library_and_decode(spark):
         assert bytes(row["decoded"]).decode() == text
 
 
-def test_token_files_hold_all_documents_in_order(spark, scratch):
-    texts = [*corpora.odd_texts(), "<|endoftext|> ok"]
+@pytest.mark.parametrize("file_tokens", [1 << 28, 3000])
+def test_token_files_hold_all_documents_in_order(spark, scratch, monkeypatch, file_tokens):
+    monkeypatch.setattr(tokenfiles, "FILE_TOKENS", file_tokens)
+    texts = [*corpora.odd_texts(), "<|endoftext|> ok", "YEN\u0130. GAZETES\u0130, K\u0130!", "\u00c9cole, na\u00efve... stra\u00dfe; x\u00f7y. don't' e\u0301. \u00b5,"]
     tokenizer = Tokenizer.from_file(WORDS)
     tokenizer.encode_special_tokens = True
     want, start = {}, 0
@@ -71,6 +73,29 @@ def test_proximity_matches_allow_words_between(spark):
     assert benchmarkleaks.find_leaks(docs, item).where(F.size("items") > 0).count() == 0
 
 
+def test_proximity_matches_use_a_word_once_and_in_order(spark):
+    docs = corpora.documents(spark, ["to be", "to be or to", "be to to", "b a c", "a b b b c"])
+    items = spark.createDataFrame([("x", "to be to"), ("y", "a b c")], "item_id string, text string")
+    found = {r["id"]: r["items"] for r in benchmarkleaks.find_leaks(docs, items, slop=2).collect()}
+    assert found == {0: [], 1: ["x"], 2: [], 3: [], 4: ["y"]}
+
+
+def test_stored_index_serves_another_benchmark(spark, scratch):
+    docs = corpora.documents(spark, ["one two three", "four five"])
+    index = benchmarkleaks.build_index(docs, f"file://{scratch}/index")
+    for text, want in (("two three", [0]), ("FOUR", [1]), ("five six", [])):
+        windows = benchmarkleaks.item_windows(spark.createDataFrame([("i", text)], "item_id string, text string"))
+        assert [r["id"] for r in benchmarkleaks.search_index(index, windows).where(F.size("items") > 0).collect()] == want
+
+
+def test_all_labels_are_learnt(spark, monkeypatch):
+    monkeypatch.setattr(learning, "MOST_ROWS", 600)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), (F.col("id") % 60).alias("label"))
+    sample = learning.labelled_sample(docs, docs.select(F.col("doc_id").alias("id"), "label"), "doc_id", "text")
+    counts = Counter(sample["label"].to_pylist())
+    assert len(counts) == 60 and set(counts.values()) == {10}
+
+
 def test_rule_measurements_and_ablation(spark):
     texts = corpora.odd_texts()
     entries = qualityrules.ledger(corpora.documents(spark, texts))
