@@ -3,7 +3,8 @@
 Every group is a query of its own: it starts where the group's newest commits
 stand, appends what it reads, and commits its new positions after each
 delivery. A stopped query resumes from its checkpoint; a group whose checkpoint
-is gone resumes from its commits. A batch delivered again after a failure adds
+is gone resumes from its commits. Groups run side by side, so each batch's
+commits go to a folder of their own below the commit log. A batch delivered again after a failure adds
 the same messages under the same group, and readers keep one of each.
 """
 
@@ -19,6 +20,11 @@ from aerolog.sources.positions import subscribe_from
 from aerolog.streaming.ingest import trigger_options
 
 
+def read_commits(spark: SparkSession, commits: str) -> DataFrame:
+    """The commit log: the table it began with and what the groups have added."""
+    return spark.read.schema(GROUP_OFFSETS_SCHEMA).option("recursiveFileLookup", "true").parquet(commits)
+
+
 def _deliver(group_id: str, delivered: str, commits: str):
     """A ``foreachBatch`` function that appends a batch for the group, then commits the positions after it."""
 
@@ -29,7 +35,7 @@ def _deliver(group_id: str, delivered: str, commits: str):
         messages.select(F.lit(group_id).alias("group_id"), "partition", "offset", "log_ts", "value").write.mode("append").parquet(path)
         ends = spark.read.parquet(path).groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
         values = {"group_id": F.lit(group_id), "topic": F.lit(TOPIC), "commit_ts": F.current_timestamp(), "metadata": F.lit(None).cast("string")}
-        ends.select(*(values.get(c, F.col(c)).alias(c) for c in GROUP_OFFSETS_SCHEMA.fieldNames())).write.mode("append").parquet(commits)
+        ends.select(*(values.get(c, F.col(c)).alias(c) for c in GROUP_OFFSETS_SCHEMA.fieldNames())).write.mode("append").parquet(f"{commits}/batch_id={batch_id}")
 
     return write
 
@@ -40,10 +46,10 @@ def start_group(
     """Starts the group's query; ``name`` is its folder below ``base``."""
     messages = spark.read.parquet(topic_path).select("partition", "offset")
     # One row for each partition of the topic.
-    starts = start_positions(spark.read.schema(GROUP_OFFSETS_SCHEMA).parquet(commits), messages, group_id).collect()
+    starts = start_positions(read_commits(spark, commits), messages, group_id).collect()
     stream = subscribe_from(spark, topic_path, {r["partition"]: r["start_offset"] for r in starts})
     return (
-        stream.writeStream.foreachBatch(_deliver(group_id, f"{base}/delivered/{name}", commits))
+        stream.writeStream.foreachBatch(_deliver(group_id, f"{base}/delivered/{name}", f"{commits}/{name}"))
         .option("checkpointLocation", f"{base}/checkpoints/{name}")
         .trigger(**trigger_options(available_now))
         .start()
@@ -52,7 +58,7 @@ def start_group(
 
 def serve_groups(spark: SparkSession, topic_path: str, commits: str, base: str) -> None:
     """Serves all groups that have ever committed with what the topic holds now."""
-    groups = [r[0] for r in spark.read.parquet(commits).select("group_id").distinct().collect()]
+    groups = [r[0] for r in read_commits(spark, commits).select("group_id").distinct().collect()]
     queries = [start_group(spark, topic_path, commits, group, group.encode().hex(), base) for group in groups]
     for query in queries:
         query.awaitTermination()

@@ -7,10 +7,9 @@ files become visible together when the sink commits the batch, so a
 message's six cells appear together or not at all; the checkpoint records
 which input was consumed, so a restart resumes without loss or duplicates.
 
-``start_strict_ingest`` is stricter: the first
-invalid message in arrival order stops the job with an error. Cells of the
-messages before it in the failing micro-batch are written first, and every
-restart meets the same message again.
+``start_strict_ingest`` is stricter: the first invalid message in arrival order
+stops the job with an error. Cells of the messages before it in the failing
+micro-batch are written first, and every restart meets the same message again.
 """
 
 from __future__ import annotations

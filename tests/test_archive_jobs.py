@@ -84,7 +84,7 @@ def test_hourly_history_dataset(spark, scale):
     assert_rows(jobs.hourly_history_dataset(spark, folder), expected, ["sensor_id", "hour"])
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", [*SCALES, "sf0.001"])
 def test_subscribe_consumer_groups(spark, scale):
     folder = data_dir(scale)
     messages, newest = defaultdict(list), {}
@@ -122,5 +122,5 @@ def test_groups_resume_inside_a_file_and_commit(spark, scratch):
     assert serve() == first and serve() == first
     publish([(0, 10), (2, 5)])
     assert serve() == first | {(0, 10), (2, 5)}
-    newest = spark.read.parquet(f"{scratch}/commits").groupBy("partition").agg(F.max_by("committed_offset", "commit_ts")).collect()
+    newest = groups.read_commits(spark, f"{scratch}/commits").groupBy("partition").agg(F.max_by("committed_offset", "commit_ts")).collect()
     assert {tuple(r) for r in newest} == {(0, 11), (1, 3), (2, 6)}
