@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aerolog.llm.flattext import binary_column, flat, slices
+from aerolog.llm.flattext import binary_column, slices
 from aerolog.llm.pieces import PieceTable
 from aerolog.llm.rows import ID, TEXT, TEXT_KEY, identified
 from aerolog.llm.sharedfiles import create, new_name, open_at
