@@ -9,10 +9,11 @@ pieces with the same anchor:
 2. pieces that are equal as a whole repeat as a whole;
 3. what is left, mostly where a repeated passage begins or ends, is sorted:
    pieces with the same anchor go to one shard, the shard's suffix array is
-   made by induced sorting, and strings equal to their neighbour in it repeat.
+   made by induced sorting, and strings that share all their bytes with their
+   neighbour in it (by the permuted common prefixes) repeat.
 
-An anchor with more than ``MOST_PIECES`` different pieces would not fit one
-shard; the strings of such pieces are counted by their hashes instead.
+Pieces with one anchor that would overfill a shard are cut again by longer
+anchors, at last as long as the strings themselves.
 
 Defined cases: null and empty texts have no bytes; matches never cross
 documents; repeated rows repeat each other, so both lose their text where it is
@@ -27,16 +28,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolog.llm.flattext import SpanHasher, binary_column, flat, gather, slices
+from aerolog.llm.flattext import SLICE_BYTES, SpanHasher, binary_column, flat, gather, slices
 from aerolog.llm.rows import ID, TEXT, TEXT_KEY, attach, free_name, identified
-from aerolog.llm.suffixarray import suffix_array
+from aerolog.llm.suffixarray import common_prefixes, suffix_array
 from aerolog.session import fresh_folder
 
 LENGTH = 200
 ANCHOR = 40
-# Bytes sorted at once, and the most pieces of one anchor that are.
+# How much longer the anchors get that cut an overfull shard.
+LONGER = 80
+# Bytes from which a shard is full; it holds less than twice as many.
 SHARD_BYTES = 1 << 20
-MOST_PIECES = 16_000
 # Strings in a piece at most; only texts that repeat themselves have longer runs.
 MOST_STRINGS = 4096
 
@@ -52,23 +54,24 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[: n - width + 1], ahead[width - 1 : n])
 
 
-def pieces(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def pieces(docs: DataFrame, length: int = LENGTH, anchor_length: int = ANCHOR) -> DataFrame:
     """(id, text_key, anchor, content, start, strings, again) for rows of (id, text_key, text).
 
     The piece's strings start at ``start`` and the ``strings`` - 1 bytes after
     it; ``again`` says that its anchor stands in it twice.
     """
-    width = length - ANCHOR + 1
+    width = length - anchor_length + 1
 
     def cut(batches):
         hashers = SpanHasher(0), SpanHasher(1)
-        for batch in slices(batches, TEXT):
+        # Longer anchors cut more pieces.
+        for batch in slices(batches, TEXT, SLICE_BYTES * ANCHOR // anchor_length):
             data, offsets = flat(batch.column(TEXT))
             sums, other = (h.prefix(data) for h in hashers)
             doc, start, strings, anchor, content, again = [], [], [], [], [], []
             if len(data) >= length:
-                at = np.arange(len(data) - ANCHOR + 1)
-                grams = hashers[0].spans(sums, at, at + ANCHOR)
+                at = np.arange(len(data) - anchor_length + 1)
+                grams = hashers[0].spans(sums, at, at + anchor_length)
                 least = _window_minimum(grams, width)
                 text = np.searchsorted(offsets, np.arange(len(least)), "right") - 1
                 inside = np.arange(len(least)) + length <= offsets[text + 1]
@@ -145,15 +148,11 @@ def _sort_shards(length: int):
         strings = table["strings"].to_numpy().astype(np.int64)
         valid = np.zeros(len(text), bool)  # the starts of whole strings
         valid[gather(np.arange(len(text)), offsets[:-1], strings)] = True
-        array = suffix_array(text, length)
+        array = suffix_array(text)
         array = array[valid[array]]
-        # The common prefix with the suffix before, as far as it matters:
-        # whether it has ``length`` bytes. It is kept by place in the text.
-        hasher = SpanHasher(1)
-        hashes = hasher.spans(hasher.prefix(text), array, array + length)
-        same = hashes[1:] == hashes[:-1]
+        same = common_prefixes(text, array, offsets)[array] >= length
         repeated = np.zeros(len(text), bool)
-        repeated[array[1:][same]] = repeated[array[:-1][same]] = True
+        repeated[array[same]] = repeated[array[:-1][same[1:]]] = True
         found = _runs_of(repeated, offsets[:-1])
         kind = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
         return pa.record_batch([table["anchor"].chunk(0), table["content"].chunk(0), pa.array(found, kind)], names=["anchor", "content", "found"])
@@ -182,55 +181,45 @@ def _sort_shards(length: int):
     return run
 
 
-def _count_strings(texts: DataFrame, length: int) -> DataFrame:
-    """The repeated strings of any number of pieces, by counting the strings' hashes."""
-
-    def split(batches):
-        hashers = SpanHasher(0), SpanHasher(1)
-        for batch in slices(batches, "bytes", SHARD_BYTES // 8):
-            text, offsets = flat(batch.column("bytes"))
-            strings = batch.column("strings").to_numpy().astype(np.int64)
-            at = gather(np.arange(len(text)), offsets[:-1], strings)
-            piece = np.repeat(np.arange(len(strings)), strings)
-            hashes = [pa.array(h.spans(h.prefix(text), at, at + length).view(np.int64)) for h in hashers]
-            yield pa.record_batch([*hashes, *(batch.column(c).take(pa.array(piece)) for c in ("anchor", "content")), pa.array((at - offsets[piece]).astype(np.int32))], names=["h1", "h2", "anchor", "content", "low"])
-
-    single = texts.mapInArrow(split, "h1 long, h2 long, anchor long, content long, low int")
-    often = single.groupBy("h1", "h2").count().where("count > 1").drop("count")
-    found = single.join(often, ["h1", "h2"]).groupBy("anchor", "content")
-    return found.agg(F.collect_list(F.struct("low", (F.col("low") + 1).alias("high"))).alias("found"))
-
-
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
-    """(id, text_key, spans): for documents with repeated strings, the {low, high} byte ranges that they cover."""
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "passages")
+def _repeated_strings(rows: DataFrame, length: int, anchor_length: int, folder: str) -> DataFrame:
+    """(id, text_key, found): where repeated strings start in the rows of (id, text_key, text), as {low, high} ranges."""
+    spark = rows.sparkSession
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    def stored(part: DataFrame, name: str) -> DataFrame:
+        part.write.parquet(f"{folder}/{name}-{anchor_length}")
+        return spark.read.parquet(f"{folder}/{name}-{anchor_length}")
 
-    rows = identified(docs, id_col, text_col)
-    every = stored(pieces(rows, length), "pieces")
+    every = stored(pieces(rows, length, anchor_length), "pieces")
     often = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses"), F.bool_or("again").alias("twice")).where("uses > 1 OR twice").select("anchor")
     some = stored(every.join(often, "anchor"), "repeated-anchors")
 
     sample = F.min(F.struct(ID, TEXT_KEY, "start")).alias("sample")
     contents = some.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("uses"), sample, F.max("strings").alias("strings"), F.bool_or("again").alias("again"))
     contents = stored(contents, "contents")
-    sizes = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"))
+    sizes = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"), F.sum(F.col("strings") + (length - 1)).alias("size"))
     unclear = contents.join(sizes, "anchor").where("different > 1 OR (again AND uses = 1)")
-    unclear = unclear.select("anchor", "content", "strings", "different", F.struct(f"sample.{ID}", f"sample.{TEXT_KEY}").alias("sample"), "sample.start")
-    texts = stored(_piece_texts(rows, unclear, length).join(sizes, "anchor"), "texts")
-    few = texts.where(F.col("different") <= MOST_PIECES).drop("different")
-    sorted_few = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sort_shards(length), FOUND)
-    many = _count_strings(texts.where(F.col("different") > MOST_PIECES).drop("different"), length)
-    found = stored(sorted_few.unionByName(many), "found")
+    unclear = unclear.select("anchor", "content", "strings", F.struct(f"sample.{ID}", f"sample.{TEXT_KEY}").alias("sample"), "sample.start")
+    texts = stored(_piece_texts(rows, unclear, length).join(sizes.select("anchor", "size"), "anchor"), "texts")
+    overfull = F.lit(anchor_length < length) & (F.col("size") > SHARD_BYTES)
+    shards = texts.where(~overfull).drop("size").repartition("anchor").sortWithinPartitions("anchor")
+    found = stored(shards.mapInArrow(_sort_shards(length), FOUND), "found")
+    large = texts.where(overfull).select(F.col("anchor").alias(ID), F.col("content").alias(TEXT_KEY), F.col("bytes").alias(TEXT))
+    if not large.isEmpty():
+        parts = _repeated_strings(large, length, min(anchor_length + LONGER, length), folder)
+        found = found.unionByName(parts.withColumnsRenamed({ID: "anchor", TEXT_KEY: "content"}))
 
     whole = F.array(F.struct(F.lit(0).alias("low"), F.col("strings").alias("high")))
     verdicts = contents.join(found, ["anchor", "content"], "left").select("anchor", "content", F.when(F.col("uses") > 1, whole).otherwise(F.col("found")).alias("found")).where(F.size("found") > 0)
-    spans = F.transform("found", lambda f: F.struct((F.col("start") + f["low"]).alias("low"), (F.col("start") + f["high"] + (length - 1)).alias("high")))
+    moved = F.transform("found", lambda f: F.struct((F.col("start") + f["low"]).alias("low"), (F.col("start") + f["high"]).alias("high")))
     marked = some.select(ID, TEXT_KEY, "anchor", "content", "start").distinct().join(verdicts, ["anchor", "content"])
-    return marked.select(ID, TEXT_KEY, spans.alias("spans")).groupBy(ID, TEXT_KEY).agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
+    return marked.select(ID, TEXT_KEY, moved.alias("found")).groupBy(ID, TEXT_KEY).agg(F.flatten(F.collect_list("found")).alias("found"))
+
+
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+    """(id, text_key, spans): for documents with repeated strings, the {low, high} byte ranges that they cover."""
+    found = _repeated_strings(identified(docs, id_col, text_col), length, min(ANCHOR, length), fresh_folder(docs.sparkSession, "passages"))
+    spans = F.transform("found", lambda f: F.struct(f["low"].alias("low"), (f["high"] + (length - 1)).alias("high")))
+    return found.select(ID, TEXT_KEY, F.array_sort(spans).alias("spans"))
 
 
 def drop_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:

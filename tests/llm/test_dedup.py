@@ -1,12 +1,14 @@
 """Near duplicates, repeated passages and common lines against plain versions over small odd corpora."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from aerolog.llm import linededup, nearduplicates, repeatedpassages
 from aerolog.llm.components import components
-from aerolog.llm.suffixarray import suffix_array
+from aerolog.llm.suffixarray import common_prefixes, suffix_array
 from tests.llm import corpora
 
 
@@ -36,9 +38,9 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {i: 0 for i in range(1, 31)} | {i: 100 for i in range(101, 140)}
 
 
-@pytest.mark.parametrize("most_pieces", [16_000, 1])
-def test_repeated_passages_match_counting_every_string(spark, monkeypatch, most_pieces):
-    monkeypatch.setattr(repeatedpassages, "MOST_PIECES", most_pieces)
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 2000, 1])
+def test_repeated_passages_match_counting_every_string(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(repeatedpassages, "SHARD_BYTES", shard_bytes)  # small: cut again by longer anchors
     texts = corpora.odd_texts()
     found = repeatedpassages.drop_repeated(corpora.documents(spark, texts)).collect()
     want = corpora.without_repeats([(t or "").encode() for t in texts], 200)
@@ -49,9 +51,22 @@ def test_repeated_passages_match_counting_every_string(spark, monkeypatch, most_
 def test_suffix_array_orders_all_suffixes():
     rng = np.random.default_rng(0)
     for size in [*range(12), *rng.integers(12, 200, 150)]:
-        text = rng.integers(97, 97 + rng.integers(1, 5), size).astype(np.uint8)
-        raw = text.tobytes()
-        assert suffix_array(text, 10**9).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
+        text = rng.integers(97, 97 + rng.choice([1, 2, 4, 1000]), size)
+        letters = text.tolist()
+        assert suffix_array(text).tolist() == sorted(range(size), key=lambda i: letters[i:])
+
+
+def test_common_prefixes_end_with_their_part():
+    rng = np.random.default_rng(1)
+    for size in rng.integers(1, 150, 150):
+        text = np.tile(rng.integers(97, 99, size).astype(np.uint8), 2)
+        offsets = np.unique([0, size, 2 * size, *rng.integers(0, 2 * size, 2)])
+        array = suffix_array(text)
+        array = array[rng.random(len(array)) < 0.8]
+        parts = {int(i): text[i : offsets[offsets > i][0]].tobytes() for i in array}
+        want = dict.fromkeys(range(2 * size), 0)
+        want |= {int(b): len(os.path.commonprefix([parts[int(a)], parts[int(b)]])) for a, b in zip(array, array[1:])}
+        assert common_prefixes(text, array, offsets).tolist() == list(want.values())
 
 
 def test_common_lines_match_counting_documents(spark):
