@@ -19,13 +19,22 @@ import numpy as np
 
 def _place(text: np.ndarray, array: np.ndarray, at: np.ndarray, edge: np.ndarray) -> None:
     """Appends suffixes, in the order given, to the buckets of their first letters, and moves the buckets' edges."""
+    if not len(at):
+        return
     letters = text[at]
-    order = np.argsort(letters, kind="stable")
+    order = letters.argsort(kind="stable")
     letters = letters[order]
-    first = np.flatnonzero(np.append(True, letters[1:] != letters[:-1])[: len(letters)])
-    counts = np.diff(np.append(first, len(letters)))
-    array[edge[letters] + np.arange(len(letters)) - np.repeat(first, counts)] = at[order]
-    edge[letters[first]] += counts
+    new = np.ones(len(letters), bool)
+    np.not_equal(letters[1:], letters[:-1], out=new[1:])
+    first = new.nonzero()[0]
+    if len(first) == len(letters):
+        array[edge[letters]] = at[order]
+        edge[letters] += 1
+        return
+    place = np.arange(len(letters))
+    array[edge[letters] + place - first[new.cumsum() - 1]] = at[order]
+    last = np.append(first[1:], len(letters)) - 1
+    edge[letters[last]] += last - first + 1
 
 
 def _sweep(text: np.ndarray, array: np.ndarray, wanted: np.ndarray, edge: np.ndarray) -> None:
@@ -34,8 +43,7 @@ def _sweep(text: np.ndarray, array: np.ndarray, wanted: np.ndarray, edge: np.nda
     while at < len(array):
         stop = min(at + size, len(array))
         before = array[at:stop] - 1
-        there = np.flatnonzero(before >= 0)
-        there = there[wanted[before[there]]]
+        there = ((before >= 0) & wanted[before]).nonzero()[0]
         before = before[there]
         if len(before):
             # Only what lies before the first place to be filled is complete.
