@@ -7,8 +7,9 @@ recall. Texts that meet are compared on their full sets.
 
 Copies (texts of the same words) are one text from the start. In a bucket the
 similar pairs are counted, not listed: a group of thousands of near copies
-gives a row for each text. Larger buckets are compared in blocks, by several
-tasks.
+gives a row for each text. Where a bucket holds more texts than ``BLOCK``, those
+that are close to its centre are linked through it (see ``nearcopies``); the
+other texts are compared with all of the bucket in blocks, by several tasks.
 
 Defined cases: words are compared in lower case; a text of fewer words than a
 run has one run, all its words; a text without words is like no other, so each
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from aerolog.llm.components import components
 from aerolog.llm.flattext import SpanHasher, binary_column, byte_class, flat, lower_ascii, mix, per_text, runs, slices
+from aerolog.llm.nearcopies import links_within, near_copies
 from aerolog.llm.rows import ID, TEXT, TEXT_KEY, identified
 from aerolog.session import fresh_folder
 
@@ -148,11 +150,16 @@ def _compare(similarity: float):
     def bucket(rows: list[dict]):
         met = np.array([r["met"] for r in rows])
         half = np.array([r["half"] for r in rows])
+        # Texts without a centre get numbers of their own.
+        centre = np.array([k if r["centre"] is None else r["centre"] for k, r in enumerate(rows)])
+        alone = np.array([r["centre"] is None for r in rows])
         band, cross = rows[0]["band"], rows[0]["cross"]
         # A pair counts in the first bucket where it meets.
         wanted = ~np.eye(len(rows), dtype=bool)
         for k in range(band):
             wanted &= (met[:, k, None] != met[:, k]) | (met[:, k, None] == 0)
+        # Texts of one centre are linked already.
+        wanted &= (centre[:, None] != centre) | alone[:, None] | alone
         if cross:
             wanted &= half[:, None] != half
         some = np.flatnonzero(wanted.any(axis=1))
@@ -185,6 +192,31 @@ def _links(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(node, pa.binary()), pa.array(links, pa.int64()), pa.array(texts, pa.int64()), pa.array(root, pa.binary())], names=["node", "links", "texts", "root"])
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """(node, band, bucket, centre, half, low, high, cross) for every pair of blocks that a member takes part in.
+
+    ``members`` are (node, band, bucket, n, centre). The texts of a bucket's
+    largest centre are in blocks of their own, which meet all other blocks but
+    not each other: if the whole bucket has one centre, nothing is left to
+    compare.
+    """
+    here = ["band", "bucket"]
+    main = members.where("centre IS NOT NULL").groupBy(*here, "centre").agg(F.count(F.lit(1)).alias("size"))
+    main = main.groupBy(*here).agg(F.max(F.struct("size", "centre")).alias("main"))
+    size = F.coalesce("main.size", F.lit(0))
+    members = members.join(main, here, "left").where(F.col("n") > size)
+    inside = F.coalesce(F.col("centre") == F.col("main.centre"), F.lit(False))
+    small = F.col("n") <= BLOCK
+    first = F.when(small, 0).otherwise(F.ceil(size / BLOCK)).cast("int")
+    others = F.when(small, 1).otherwise(F.ceil((F.col("n") - size) / BLOCK)).cast("int")
+    members = members.withColumns({"inside": inside & ~small, "first": first, "blocks": first + others})
+    half = F.when(F.col("inside"), F.pmod(F.hash("node"), "first")).otherwise(F.col("first") + F.pmod(F.hash("node"), F.col("blocks") - F.col("first")))
+    met = F.sequence(F.when(F.col("inside"), F.col("first")).otherwise(0), F.col("blocks") - 1)
+    members = members.select("node", *here, "centre", half.alias("half"), F.explode(met).alias("other"))
+    low, high = F.least("half", "other"), F.greatest("half", "other")
+    return members.select("node", *here, "centre", "half", low.alias("low"), high.alias("high"), (low != high).alias("cross"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, recall: float = RECALL, size: int = SHINGLE) -> DataFrame:
     """(id, text_key, class_id, class_key, n_links, n_similar_texts) for every document.
 
@@ -221,14 +253,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     chosen = rows.join(candidates.select("node", "copies", "met", "sample_id", "sample_key"), rows[ID].eqNullSafe(F.col("sample_id")) & (rows[TEXT_KEY] == F.col("sample_key")))
     sets = stored(_text_sets(chosen, size).dropDuplicates(["node"]), "sets")
 
-    blocks = F.ceil(F.col("b.n") / BLOCK).cast("int")
-    members = candidates.select("node", F.explode("buckets").alias("b"))
-    members = members.select("node", "b.band", "b.bucket", F.pmod(F.hash("node"), blocks).alias("half"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    pair = [F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high")]
-    members = members.select("node", "band", "bucket", "half", *pair).withColumn("cross", F.col("low") != F.col("high"))
+    members = candidates.select("node", F.explode("buckets").alias("b")).select("node", "b.band", "b.bucket", "b.n")
+    grouped = stored(near_copies(members.where(F.col("n") > BLOCK), sets, similarity), "grouped")
+    members = in_blocks(members.join(grouped.select("node", "centre"), "node", "left"))
     key = ["band", "bucket", "low", "high"]
     compared = sets.join(members, "node").repartition(*key).sortWithinPartitions(*key)
-    links = stored(compared.mapInArrow(_compare(similarity), "node binary, links long, texts long, root binary"), "links")
+    links = compared.mapInArrow(_compare(similarity), "node binary, links long, texts long, root binary")
+    links = stored(links.unionByName(links_within(grouped)), "links")
 
     roots = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"), F.sum("texts").alias("similar"))

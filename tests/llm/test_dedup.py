@@ -27,6 +27,31 @@ def test_near_copies_link_with_each_other_not_only_with_one(spark):
     assert {(r["class_id"], r["n_links"], r["n_similar_texts"]) for r in found} == {(0, 39, 39)}
 
 
+def test_groups_of_near_copies_link_as_all_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr(nearduplicates, "BLOCK", 8)
+    rng = corpora.random.Random(4)
+    texts = []
+    for changes in (1, 2, 5, 9):  # from all alike to hardly any pair alike
+        base = corpora.sentence(rng, 200).split(" ")
+        for k in range(60):
+            near = list(base)
+            for at in rng.sample(range(200), changes):
+                near[at] = f"new{k}"
+            texts.append(" ".join(near))
+    texts += texts[:5]
+    found = nearduplicates.near_duplicates(corpora.documents(spark, texts), recall=0.999999).collect()
+    assert {r["id"]: (r["class_id"], r["n_links"]) for r in found} == dict(enumerate(corpora.near_duplicate_classes(texts)))
+
+
+def test_one_group_of_near_copies_needs_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nearduplicates, "BLOCK", 50)
+    members = spark.range(1000).selectExpr("encode(string(id), 'UTF-8') AS node", "0 AS band", "7L AS bucket", "1000L AS n", "5L AS centre")
+    assert nearduplicates.in_blocks(members).isEmpty()
+    # A text elsewhere meets each of the others once.
+    other = members.withColumn("centre", F.when(F.col("node") != F.encode(F.lit("3"), "UTF-8"), F.col("centre")))
+    assert nearduplicates.in_blocks(other).where("cross AND centre IS NOT NULL").count() == 999
+
+
 def test_bands_reach_the_recall():
     bands = nearduplicates.bands_for(0.8, 0.999)
     assert 1 - (1 - 0.8**5) ** bands >= 0.999 > 1 - (1 - 0.8**5) ** (bands - 1)
