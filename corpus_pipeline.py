@@ -6,6 +6,14 @@ on, with the columns of ``documents``. The last returns their tokens. ``run``
 writes each stage's result as Parquet below ``spark.checkpoint.dir`` and reads it
 back, so a stage starts from stored rows and lost executors cost one stage at
 most.
+
+Defined cases: a null text counts as an empty one, and stays null. A text without words has no near
+duplicate and no leak, so it goes on unless the quality classifier rejects it.
+Rows that repeat an id and its text are one document from the third stage on;
+documents that share only an id keep apart. Of equally similar documents the
+one with the smallest id stays, an id before none. Empty tables give empty
+results. Columns beside ``doc_id`` and ``text`` may have any names and pass
+through; ``n_chars``, if there, is kept true to the text.
 """
 
 from __future__ import annotations
@@ -30,7 +38,9 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     """All documents, without the lines that ten or more of them share."""
     cleaned = linededup.drop_common_lines(docs)
     text = cleaned.columns[len(docs.columns)]
-    new = {"text": F.col(text), "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.when(F.col("text").isNotNull(), F.col(text))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length(new["text"]).cast(docs.schema["n_chars"].dataType)
     return cleaned.select(*(new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns))
 
 
