@@ -22,7 +22,9 @@ from aerolog.streaming import groups, ingest, state
 def _stream(spark: SparkSession, root: str) -> DataFrame:
     """The landed topic as a stream, each micro-batch spread over the cluster's cores."""
     apply_required_conf(spark)
-    return topics.subscribe_topic_folder(spark, root, "messages.parquet", min_partitions=parallelism(spark))
+    # A file stream takes no single file by its plain path; a pattern finds the table as a file and as a folder of files.
+    landed = table_path(root, "messages").removesuffix("t") + "[t]"
+    return topics.subscribe_topic_folder(spark, landed, min_partitions=parallelism(spark))
 
 
 def subscribe_topic(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,20 @@ def test_stream_jobs_equal_batch_jobs(spark, scale):
     assert_rows(streams.subscribe_topic(spark, folder), positions, ["partition", "offset"])
 
 
+# Streaming jobs that must read a topic landed as a folder of files.
+LANDED_IN_FILES = [
+    "hourly_averages_watermarked_stream",
+]
+
+
+@pytest.mark.parametrize("job", LANDED_IN_FILES)
+def test_topic_may_be_a_folder_of_files(spark, scratch, job):
+    spark.read.parquet(f"{data_dir(SMALL)}/messages.parquet").repartition(3).write.parquet(f"{scratch}/messages.parquet")
+    run = getattr(streams, job)
+    got, expected = (sorted(map(repr, run(spark, folder).collect())) for folder in (scratch, data_dir(SMALL)))
+    assert got and got == expected
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_alerts_count_each_position_once(spark, scale):
     folder = data_dir(scale)
