@@ -44,6 +44,7 @@ def test_stream_jobs_equal_batch_jobs(spark, scale):
 LANDED_IN_FILES = [
     "hourly_averages_watermarked_stream",
     "ingest_sensor_stream",
+    "ingest_strict_stop",
 ]
 
 
