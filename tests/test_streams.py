@@ -46,6 +46,7 @@ LANDED_IN_FILES = [
     "ingest_sensor_stream",
     "ingest_strict_stop",
     "latest_readings_stream",
+    "pm25_alerts_stream",
 ]
 
 
