@@ -47,6 +47,7 @@ LANDED_IN_FILES = [
     "ingest_strict_stop",
     "latest_readings_stream",
     "pm25_alerts_stream",
+    "subscribe_topic",
 ]
 
 
