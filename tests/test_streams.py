@@ -48,6 +48,7 @@ LANDED_IN_FILES = [
     "latest_readings_stream",
     "pm25_alerts_stream",
     "subscribe_topic",
+    "upsert_latest_readings",
 ]
 
 
