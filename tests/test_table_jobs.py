@@ -5,7 +5,9 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from aerolog.operators import state
 from aerolog.plans import jobs, table
+from aerolog.sources.tables import read_cells
 from tests import reference as R
 from tests.compare import assert_rows
 from tests.conftest import data_dir
@@ -62,3 +64,9 @@ def test_laid_out_table_gives_current_cells_without_a_shuffle(spark, scale):
     current = jobs.lay_out_cell_table(spark, data_dir(scale))
     assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
     assert_rows(current, list(newest.values()), ["row_key", "family", "qualifier"])
+
+
+def test_versions_of_busy_rows_split_by_hour(spark):
+    cells = read_cells(spark, data_dir("sf0.001"))
+    whole, split = (sorted(map(repr, state.cell_history(cells.union(cells), most_rows=most).collect())) for most in (10**9, 5))
+    assert whole == split and len(whole) == cells.distinct().count()
