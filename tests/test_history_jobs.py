@@ -10,8 +10,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from aerolog.operators import lookalikes
+from aerolog.operators import changes, lookalikes
 from aerolog.plans import jobs
+from aerolog.sources.tables import read_cells, read_messages
 from tests import reference as R
 from tests.compare import assert_rows, keyed
 from tests.conftest import data_dir
@@ -170,3 +171,9 @@ def test_confusable_sensor_ids(spark, scale):
     ]
     assert expected
     assert_rows(jobs.confusable_sensor_ids(spark, folder), expected, ["rare_id", "common_id"])
+
+
+def test_change_feed_of_busy_rows_split_by_hour(spark):
+    messages, cells = read_messages(spark, data_dir("sf0.001")), read_cells(spark, data_dir("sf0.001"))
+    whole, split = (sorted(map(repr, changes.table_changes(messages, cells, most).collect())) for most in (10**9, 5))
+    assert whole and whole == split
