@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolog.operators.stats import two_predictor_fit
 from aerolog.operators.timeseries import event_hour, finite
+from aerolog.session import fresh_folder
 
 PROFILE_METRICS = ("pm25", "co2", "nox")
 
@@ -46,7 +47,10 @@ def sensor_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> D
     Columns: sensor_id, cluster, distance (to the cluster centre, in
     standardized units) and the sensor's mean PM2.5, CO2 and NOx.
     """
-    profiles = daily_profiles(readings)
+    # Written once: scaling and every step of the clustering read the profiles, not the topic.
+    folder = fresh_folder(readings.sparkSession, "profiles")
+    daily_profiles(readings).write.parquet(folder)
+    profiles = readings.sparkSession.read.parquet(folder)
     features = [c for c in profiles.columns if c != "sensor_id"]
     assembled = VectorAssembler(inputCols=features, outputCol="_raw").transform(profiles)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled).transform(

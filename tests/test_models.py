@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 
+from aerolog.operators import messages, models
 from aerolog.plans import topic
+from aerolog.sources.tables import read_messages
 from tests import reference as R
 from tests.conftest import data_dir
 
@@ -51,3 +53,19 @@ def test_clusters_are_repeatable_and_complete(spark):
     assert {s: r["cluster"] for s, r in first.items()} == second
     assert all(0 <= r["cluster"] < 4 and r["distance"] >= 0 for r in first.values())
     assert len({r["cluster"] for r in first.values()}) > 1
+
+
+def test_clustering_reads_the_topic_for_the_profiles_only(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    readings = messages.decode_readings(read_messages(spark, data_dir("sf0.001")))
+    readings = readings.mapInArrow(counted, readings.schema)
+    models.daily_profiles(readings).write.format("noop").mode("overwrite").save()
+    for_profiles = rows.value
+    models.sensor_profile_clusters(readings)
+    assert 0 < rows.value <= 2 * for_profiles
