@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import re
@@ -10,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from aerolog.operators import changes, lookalikes
+from aerolog.operators import changes, drift, lookalikes, ordered
 from aerolog.plans import jobs
 from aerolog.sources.tables import read_cells, read_messages
 from tests import reference as R
@@ -102,6 +103,22 @@ def test_pm25_drift_episodes(spark, scale):
     assert_rows(jobs.pm25_drift_episodes(spark, folder), expected, ["direction", "partition", "offset"], rel=1e-7)
 
 
+@pytest.mark.parametrize("options", [{}, {"most_rows": 10, "task_rows": 1000}])
+def test_level_at_the_limit_is_no_drift(spark, options):
+    """Two spikes, cut to 3 deviations each, raise the sum to 5 and not above, whatever was summed before."""
+    t0 = dt.datetime(2024, 1, 1, 10)
+    rows = [
+        (f"s{n}", t0 + dt.timedelta(seconds=40 * k), t0, 0, 100 * n + k, 1000.0 if k in (1, 2) else 10.0 + n * (k == 0))
+        for n in range(160) for k in range(40)
+    ]
+    schema = "sensor_id string, event_time timestamp_ntz, log_ts timestamp, partition int, offset long, pm25 double"
+    assert drift.pm25_drift_episodes(spark.createDataFrame(rows, schema), **options).collect() == []
+
+
+def test_partitions_grow_with_the_rows(spark):
+    assert ordered.spread_by(spark.range(1000), ["id"], 1000, 10).rdd.getNumPartitions() == 100
+
+
 def _similarities(series):
     """All pairs' similarities, sensors by sensors, from {sensor: {day: mean}}."""
     days = sorted({d for s in series.values() for d in s})
