@@ -18,8 +18,12 @@ NOT_NEGATIVE = {"humidity": 100.0, "pm25": None, "co2": None, "nox": None}
 
 def repaired_readings(history: DataFrame) -> DataFrame:
     """The readings under their repaired sensor ids; all but the last of those equal in id and time are marked ``repeated``."""
-    named = history.withColumn("sent_id", F.col("sensor_id")).withColumn("sensor_id", repaired_keys(F.col("sensor_id"))).where("sensor_id != ''")
-    last = Window.partitionBy("sensor_id", "event_time").orderBy(*(F.desc(c) for c in ("log_ts", "source", "partition", "offset")))
+    named = history.withColumn("sent_id", F.col("sensor_id"))
+    # Visible ASCII without capitals needs no repair, which spares most readings the way through Python.
+    regular = F.col("sensor_id").rlike(r"\A[!-@\[-~]+\z")
+    repaired = named.where(~regular).withColumn("sensor_id", repaired_keys(F.col("sensor_id"))).where("sensor_id != ''")
+    named = named.where(regular).unionByName(repaired)
+    last = Window.partitionBy("event_time", "sensor_id").orderBy(*(F.desc(c) for c in ("log_ts", "source", "partition", "offset")))
     return named.withColumn("repeated", F.row_number().over(last) > 1)
 
 

@@ -48,18 +48,20 @@ def unified_readings(gateway: DataFrame, topic: DataFrame, stored: DataFrame) ->
     ``gateway`` has its own log, so its positions never meet the others'.
     ``topic`` (decoded messages) and ``stored`` (writes of the cell table)
     share positions: where the topic has a valid message, it alone counts.
-    Both meet in one shuffle on the position. Readings with an empty sensor
+    Both meet on the position; ``stored`` made from cells partitioned by it is
+    not shuffled again. Readings with an empty sensor
     id or no event time are left out afterwards, so an unusable message still
     replaces what the table stored for it.
     """
+    topic = topic.repartition("partition", "offset")
     both = topic.select(*DECODED_COLUMNS, F.lit(True).alias("_sent")).unionByName(
         stored.select(*DECODED_COLUMNS, F.lit(False).alias("_sent"))
     )
-    at_position = Window.partitionBy("partition", "offset")
-    both = both.withColumn("_any_sent", F.max("_sent").over(at_position))
-    both = both.where(F.col("_sent") == F.col("_any_sent"))
-    # Copies of a message share position and sensor id.
-    both = both.dropDuplicates(["partition", "offset", "sensor_id"])
+    # Messages come first at a position; copies of one share its sensor id, so they are neighbours.
+    at_position = Window.partitionBy("offset", "partition").orderBy(F.desc("_sent"), "sensor_id")
+    both = both.withColumn("_any_sent", F.first("_sent").over(at_position))
+    both = both.withColumn("_before", F.lag(F.struct("sensor_id")).over(at_position))
+    both = both.where((F.col("_sent") == F.col("_any_sent")) & ~F.col("_before").eqNullSafe(F.struct("sensor_id")))
     usable = (F.col("sensor_id") != "") & F.col("event_time").isNotNull()
     return (
         gateway.select(F.lit("gateway").alias("source"), *DECODED_COLUMNS)

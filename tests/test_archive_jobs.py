@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolog.functions.rowkeys import repaired_key
-from aerolog.operators import archive
+from aerolog.operators import archive, hourly, reconcile, state
+from aerolog.operators import messages as M
 from aerolog.plans import jobs, streams
 from aerolog.schemas import GROUP_OFFSETS_SCHEMA, MESSAGE_SCHEMA
 from aerolog.sources import topics
+from aerolog.sources.tables import read_table
 from aerolog.streaming import groups
 from tests import reference as R
 from tests.compare import assert_rows, keyed
@@ -84,6 +86,23 @@ def test_hourly_history_dataset(spark, scale):
     assert_rows(jobs.hourly_history_dataset(spark, folder), expected, ["sensor_id", "hour"])
 
 
+def test_topic_and_table_meet_without_another_shuffle(spark):
+    folder = data_dir("odd")
+    topic = M.decode_valid(read_table(spark, folder, "messages"))
+    stored = state.cells_to_readings(read_table(spark, folder, "cells").repartition("partition", "offset"))
+    history = reconcile.unified_readings(topic.limit(0), topic, stored)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_regular_and_irregular_ids_are_repaired_alike(spark):
+    ids = ["sensor_1", "Sensor_1", " sensor_1", "sensor_1\n", "sensor_\u0661", "a b", "~!@[z", " ", "", None]
+    history = spark.createDataFrame([("topic", i, 0, k) for k, i in enumerate(ids)], "source string, sensor_id string, partition int, offset long")
+    history = history.withColumn("event_time", F.lit(None).cast("timestamp_ntz")).withColumn("log_ts", F.lit(None).cast("timestamp"))
+    got = {r["sent_id"]: r["sensor_id"] for r in hourly.repaired_readings(history).collect()}
+    assert got == {i: repaired_key(i) for i in ids if repaired_key(i)}
+
+
 @pytest.mark.parametrize("scale", [*SCALES, "sf0.001"])
 def test_subscribe_consumer_groups(spark, scale):
     folder = data_dir(scale)
